@@ -16,14 +16,29 @@ from pyspark.sql import functions as F
 from stepwise.config import DEFAULT_CONFIG, PrepConfig
 
 
+TIEBREAK = "__seq"
+
+
+def with_tiebreak(df: DataFrame) -> DataFrame:
+    """Add a unique row id that orders rows tied on every order column.
+
+    Tied rows are exact repeats (a row exported twice, joined to a repeated
+    answer), so any order between them is right, but every window must use the
+    same one so that the features of one copy stay together. The id is computed
+    once, before the first exchange, and carried through all windows.
+    """
+    return df.withColumn(TIEBREAK, F.monotonically_increasing_id())
+
+
 def event_order(cfg: PrepConfig = DEFAULT_CONFIG) -> list[Column]:
-    """Chronological order of attempts: date, minute, export row, then the age answer's row."""
+    """Chronological order of attempts: date, minute, export row, the age answer's row, then the tiebreak."""
     c = cfg.cols
     return [
         F.col("new_date").asc_nulls_last(),
         F.col("new_time").asc_nulls_last(),
         F.col(c.src_row).asc_nulls_last(),
         F.col("age_src_row").asc_nulls_last(),
+        F.col(TIEBREAK).asc(),
     ]
 
 

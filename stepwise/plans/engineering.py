@@ -29,6 +29,7 @@ from stepwise.functions import (
 )
 from stepwise.operators.attributes import age_answers, attach_answers, attach_attribute, sex_lookup
 from stepwise.operators.sequences import (
+    TIEBREAK,
     event_order,
     keys_present,
     previous_value,
@@ -36,6 +37,7 @@ from stepwise.operators.sequences import (
     running_mean,
     running_sum,
     session_sequence_order,
+    with_tiebreak,
 )
 
 LABEL = "__label"
@@ -84,7 +86,7 @@ def add_demographics(
     sex = sex_lookup(survey, cfg)
     ages = age_answers(survey, cfg).select(c.student, F.col(c.src_row).alias("age_src_row"), "age")
     df = attach_attribute(attempts, sex, c.student)
-    return attach_answers(df, ages, c.student, duplicates)
+    return with_tiebreak(attach_answers(df, ages, c.student, duplicates))
 
 
 def add_running_features(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, include_current: bool = True) -> DataFrame:
@@ -200,7 +202,7 @@ def engineer_features(
     df = df.withColumn(c.step_duration, F.col(DURATION).cast("double"))
     cols = engineered_columns(cleaned_cols, cfg)
     if keep_internal:
-        cols = [*cols[:-1], "age_src_row", "step_number", "step_delta", LABEL, cols[-1]]
+        cols = [*cols[:-1], "age_src_row", "step_number", "step_delta", LABEL, TIEBREAK, cols[-1]]
     return df.select(*cols)
 
 

@@ -12,7 +12,7 @@ labelled AS (
     AND outcome IS NOT NULL
 ),
 cleaned AS (
-  SELECT *,
+  SELECT * REPLACE (CASE WHEN problem_name = 'articleTutorA' THEN 'articleTutor-A' ELSE problem_name END AS problem_name),
          strptime(split_part(cf_tutor_event_time, ' ', 1), '%Y-%m-%d')::DATE AS new_date,
          regexp_replace(split_part(cf_tutor_event_time, ' ', 2), ':[^:]*$', '') AS minute_token
   FROM labelled

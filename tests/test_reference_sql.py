@@ -22,11 +22,14 @@ STOP_ON_ODD = {
     "sort_engineered_output",
     "session_summary",
     "step_order_counts",
-    "split_summary",
     "distinct_sessions",
     "encode_label",
     "decode_label",
     "step_number",
+    "previous_step",
+    "classify_step",
+    "session_running_accuracy",
+    "student_running_accuracy",
 }
 
 

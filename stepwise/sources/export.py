@@ -143,3 +143,20 @@ def combine_exports(exports: list[DataFrame]) -> DataFrame:
     if not exports:
         raise ValueError("no exports to combine")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
+
+
+def header_mapping(policy: DataFrame) -> dict[str, str]:
+    """Repaired export header -> column name, from a policy table (column_name, export_header, position).
+
+    The policy is metadata with one row per export column (repeated rows count
+    once), so it is collected to plan the read.
+    """
+    rows = policy.select("position", "export_header", "column_name").distinct().orderBy("position").collect()
+    by_position: dict[int, tuple[str, str]] = {}
+    for position, header, name in rows:
+        by_position.setdefault(int(position), (header, name))
+    positions = sorted(by_position)
+    if positions != list(range(len(positions))):
+        raise ValueError(f"policy positions are not 0..n-1: {positions}")
+    repaired = repair_header_names([by_position[p][0] for p in positions])
+    return {r: by_position[p][1] for r, p in zip(repaired, positions)}

@@ -20,9 +20,9 @@ from stepwise.functions import truncate_time as truncate_time_expr
 from stepwise.operators import attributes, columns, filters, graph, quality, reports, splits
 from stepwise.operators.positions import with_position
 from stepwise.operators.sequences import event_order
-from stepwise.plans import cleaning, engineering, prepare, splitting
+from stepwise.plans import classifier, cleaning, engineering, prepare, splitting
 from stepwise.plans.cleaning import CleanedLog
-from stepwise.session import scratch_path
+from stepwise.session import checkpoint_dir, scratch_path
 from stepwise.sources import export
 
 CFG = DEFAULT_CONFIG
@@ -585,3 +585,18 @@ def prepare_datasets(spark: SparkSession, data_dir: str, target: str | None = No
         spark, raw_log(spark, data_dir), excluded(spark, data_dir), roster(spark, data_dir), target,
         policy(spark, data_dir), CFG,
     )
+
+
+def outcome_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on dev students' leak-free engineered rows, save the model, and score every cv row.
+
+    The leak-free table is checkpointed once and feeds both training and scoring.
+    The cv log loss and ROC AUC are logged.
+    """
+    checkpoint_dir(spark)
+    engineered = engineer_features_leak_free(spark, data_dir).checkpoint()
+    listed = roster(spark, data_dir)
+    dev = splits.rows_of_split(engineered, listed, C.student, "dev")
+    cv = splits.rows_of_split(engineered, listed, C.student, "cv")
+    scored, _ = classifier.outcome_classifier(dev, cv, model_path or scratch_path(spark, "outcome_model"), CFG)
+    return scored

@@ -12,30 +12,30 @@ step order one exchange on the session id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.config import DEFAULT_CONFIG, PrepConfig
 from stepwise.functions import (
     checked,
     classify_step,
+    decimal_value,
     duration_decimal,
     encode_label,
+    null_tokens,
     parse_date,
     parse_time,
     split_timestamp,
+    starts_with_digit,
     step_number,
     truncate_time,
 )
-from stepwise.operators.attributes import age_answers, attach_answers, attach_attribute, sex_lookup
+from stepwise.operators.running import running_totals
 from stepwise.operators.sequences import (
     TIEBREAK,
     event_order,
     keys_present,
     previous_value,
-    running_count,
-    running_mean,
-    running_sum,
     session_sequence_order,
     with_tiebreak,
 )
@@ -81,12 +81,52 @@ def add_demographics(
     """Attach `sex` (last answer) and `age` (one copy per accepted answer, or the last one).
 
     Adds `age_src_row`, the export row of the age answer, which orders the copies.
+    Both answers come from one aggregate over the survey rows (one row per
+    student: the last sex answer and the list of accepted age answers), so the
+    survey is read once and joined once; the list is exploded after the join.
     """
+    c, v = cfg.cols, cfg.values
+    sel = F.col(c.selection)
+    answer = null_tokens(c.input, cfg.null_tokens)
+    accepted = (sel == v.age_question) & starts_with_digit(c.input)
+    age = F.struct(F.col(c.src_row).alias("age_src_row"), decimal_value(c.input).alias("age"))
+    lookup = (
+        survey.where(sel.isin(v.sex_question, v.age_question) & F.col(c.student).isNotNull())
+        .groupBy(c.student)
+        .agg(
+            F.max_by(answer, F.when(sel == v.sex_question, F.col(c.src_row))).alias("sex"),
+            F.collect_list(F.when(accepted, age)).alias("__ages"),
+        )
+    )
+    if duplicates == "last":
+        lookup = lookup.withColumn("__ages", F.slice(F.array_sort("__ages"), -1, 1))
+    elif duplicates != "keep":
+        raise ValueError("duplicates must be 'keep' or 'last'")
+    df = attempts.join(lookup, c.student, "left").select(
+        *attempts.columns, "sex", F.explode_outer("__ages").alias("__age")
+    )
+    df = df.withColumns({"age_src_row": F.col("__age.age_src_row"), "age": F.col("__age.age")}).drop("__age")
+    return with_tiebreak(df)
+
+
+def _chunked_totals(df: DataFrame, cfg: PrepConfig) -> DataFrame:
+    """Running sums of duration, label, labelled rows and rows per student and per student-session."""
     c = cfg.cols
-    sex = sex_lookup(survey, cfg)
-    ages = age_answers(survey, cfg).select(c.student, F.col(c.src_row).alias("age_src_row"), "age")
-    df = attach_attribute(attempts, sex, c.student)
-    return with_tiebreak(attach_answers(df, ages, c.student, duplicates))
+    values = {
+        "dur": F.col(DURATION),
+        "lab": F.col(LABEL),
+        "nlab": F.when(F.col(LABEL).isNotNull(), F.lit(1)).otherwise(F.lit(0)),
+        "n": F.lit(1),
+    }
+    df = df.withColumn("__hour", F.substr(F.col("new_time"), F.lit(1), F.lit(2)))
+    out = running_totals(
+        df,
+        {"s": [c.student], "p": [c.student, c.session]},
+        values,
+        ["new_date", "__hour"],
+        event_order(cfg),
+    )
+    return out.drop("__hour")
 
 
 def add_running_features(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, include_current: bool = True) -> DataFrame:
@@ -94,44 +134,49 @@ def add_running_features(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, includ
 
     Durations sum as exact decimals and are null on rows whose own duration is
     missing. With `include_current=True` the shares include the row itself (so
-    they reveal its label); `False` uses only earlier rows. A missing student gets
-    nulls; a missing session gets null session features.
+    they reveal its label); `False` uses only earlier rows and is null on a
+    group's first row. A missing student gets nulls; a missing session gets null
+    session features. The sums are chunked running totals, so one very active
+    student is still spread over many tasks.
     """
     c = cfg.cols
-    order = event_order(cfg)
-    student = [c.student]
-    session = [c.student, c.session]
     has_student = keys_present(c.student)
     has_session = keys_present(c.student, c.session)
     dur = F.col(DURATION)
-    return df.withColumns(
+    own_lab = F.coalesce(F.col(LABEL), F.lit(0))
+    own_n = F.when(F.col(LABEL).isNotNull(), F.lit(1)).otherwise(F.lit(0))
+
+    def share(prefix: str) -> Column:
+        lab, n = F.col(f"{prefix}_lab"), F.col(f"{prefix}_nlab")
+        if not include_current:
+            lab, n = lab - own_lab, n - own_n
+        return F.when(n > 0, lab / n)
+
+    out = _chunked_totals(df, cfg).withColumns(
         {
-            "problem_duration": F.when(
-                has_session & dur.isNotNull(), running_sum(DURATION, session, order).cast("double")
-            ),
-            "total_duration": F.when(
-                has_student & dur.isNotNull(), running_sum(DURATION, student, order).cast("double")
-            ),
-            "problem_pc": F.when(has_session, running_mean(LABEL, session, order, include_current)),
-            "total_pc": F.when(has_student, running_mean(LABEL, student, order, include_current)),
+            "problem_duration": F.when(has_session & dur.isNotNull(), F.col("p_dur").cast("double")),
+            "total_duration": F.when(has_student & dur.isNotNull(), F.col("s_dur").cast("double")),
+            "problem_pc": F.when(has_session, share("p")),
+            "total_pc": F.when(has_student, share("s")),
         }
     )
+    return out.drop(*[f"{lvl}_{v}" for lvl in ("s", "p") for v in ("dur", "lab", "nlab", "n")])
 
 
 def running_counts(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
     """Running count of correct attempts and 1-based attempt number, per session and student."""
     c = cfg.cols
-    order = event_order(cfg)
     has_student = keys_present(c.student)
     has_session = keys_present(c.student, c.session)
-    return df.withColumns(
+    out = _chunked_totals(df, cfg).withColumns(
         {
-            "problem_correct": F.when(has_session, running_sum(LABEL, [c.student, c.session], order).cast("bigint")),
-            "total_correct": F.when(has_student, running_sum(LABEL, [c.student], order).cast("bigint")),
-            "problem_count": F.when(has_session, running_count([c.student, c.session], order).cast("bigint")),
-            "total_count": F.when(has_student, running_count([c.student], order).cast("bigint")),
+            "problem_correct": F.when(has_session, F.col("p_lab").cast("bigint")),
+            "total_correct": F.when(has_student, F.col("s_lab").cast("bigint")),
+            "problem_count": F.when(has_session, F.col("p_n").cast("bigint")),
+            "total_count": F.when(has_student, F.col("s_n").cast("bigint")),
         }
     )
+    return out.drop(*[f"{lvl}_{v}" for lvl in ("s", "p") for v in ("dur", "lab", "nlab", "n")])
 
 
 def with_step_number(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, on_invalid: str | None = None) -> DataFrame:

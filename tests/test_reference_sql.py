@@ -22,6 +22,7 @@ STOP_ON_ODD = {
     "sort_engineered_output",
     "session_summary",
     "step_order_counts",
+    "split_summary",
     "distinct_sessions",
     "encode_label",
     "decode_label",

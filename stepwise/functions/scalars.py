@@ -96,33 +96,40 @@ def truncate_time(c: str | Column) -> Column:
     return F.regexp_replace(col(c), r":[^:]*$", "")
 
 
+def _digits_only(c: Column) -> Column:
+    """True for a non-empty text of ASCII digits (checked without a regular expression)."""
+    return (F.length(c) > 0) & (F.translate(c, "0123456789", "") == "")
+
+
 def parse_date(c: str | Column) -> Column:
     """A YYYY-MM-DD token as a date; null when it is not a valid calendar date."""
     c = col(c)
-    return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date"),
+    shaped = (
+        (F.length(c) == 10)
+        & (F.substr(c, F.lit(5), F.lit(1)) == "-")
+        & (F.substr(c, F.lit(8), F.lit(1)) == "-")
+        & _digits_only(F.translate(c, "-", ""))
     )
+    return F.when(shaped, F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date"))
 
 
 def parse_time(c: str | Column) -> Column:
     """An H:M or H:M:S token as zero-padded 'HH:MM:SS' text (seconds '00' for H:M).
 
-    Text order of the result equals time order. Null when the token is not a time.
+    Each field has one or two digits; text order of the result equals time
+    order. Null when the token is not a time of day.
     """
     c = col(c)
-    pattern = r"^([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
-    h = F.regexp_extract(c, pattern, 1)
-    m = F.regexp_extract(c, pattern, 2)
-    s = F.regexp_extract(c, pattern, 4)
-    s = F.when(s == "", F.lit("0")).otherwise(s)
-    ok = (
-        c.rlike(pattern)
-        & (h.cast("int") <= 23)
-        & (m.cast("int") <= 59)
-        & (s.cast("int") <= 59)
-    )
-    return F.when(ok, F.concat_ws(":", F.lpad(h, 2, "0"), F.lpad(m, 2, "0"), F.lpad(s, 2, "0")))
+    parts = F.split(c, ":")
+    n = F.size(parts)
+    h, m = parts.getItem(0), parts.getItem(1)
+    sec = F.when(n == 3, parts.getItem(2)).otherwise(F.lit("0"))
+
+    def field(x: Column, top: int) -> Column:
+        return (F.length(x) <= 2) & _digits_only(x) & (x.cast("int") <= top)
+
+    ok = ((n == 2) | (n == 3)) & field(h, 23) & field(m, 59) & field(sec, 59)
+    return F.when(ok, F.concat_ws(":", F.lpad(h, 2, "0"), F.lpad(m, 2, "0"), F.lpad(sec, 2, "0")))
 
 
 def text_after_marker(c: str | Column, marker: str) -> Column:

@@ -518,9 +518,11 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    log = _log(spark, data_dir)
-    engineered = engineering.engineer_features(log.cleaned, log.survey, CFG)
-    return splitting.split_datasets(log.cleaned, engineered, roster(spark, data_dir), CFG)
+    """The five split outputs, over checkpointed cleaned and engineered tables (computed once)."""
+    datasets = prepare.build_datasets(
+        raw_log(spark, data_dir), excluded(spark, data_dir), roster(spark, data_dir), policy(spark, data_dir), CFG
+    )
+    return {name: datasets.tables[name] for name, _, _ in splitting.SPLIT_OUTPUTS}
 
 
 def split_datasets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -33,23 +33,32 @@ def running_totals(
 ) -> DataFrame:
     """Add `<level>_<value>`: the sum of `value` over the level's group up to and including each row.
 
-    `levels` maps a prefix to its group keys; the first level's keys must be shared
-    by all levels. `chunk` names columns that cut each group into consecutive
+    `levels` maps a prefix to its group keys, coarsest first; each level's keys
+    extend the previous level's. `chunk` names columns that cut each group into consecutive
     runs of the order given by `order` (ascending, nulls last, like `order`'s lead).
     Null values add nothing.
     """
     common = list(next(iter(levels.values())))
+    previous: list[str] = []
     for keys in levels.values():
-        if list(keys[: len(common)]) != common:
-            raise ValueError("every level must start with the first level's keys")
+        if list(keys[: len(previous)]) != previous:
+            raise ValueError("each level's keys must extend the previous level's keys")
+        previous = list(keys)
     chunk_order = [F.col(c).asc_nulls_last() for c in chunk]
     tagged = df.withColumns({f"__v_{v}": e for v, e in values.items()})
     real = tagged.withColumns(
         {KIND: F.lit(1), **{f"__{lvl}_{v}": F.col(f"__v_{v}") for lvl in levels for v in values}}
     ).drop(*[f"__v_{v}" for v in values])
+    # One aggregate at the finest level (pruned to the key, chunk and value
+    # columns); coarser levels re-aggregate that small table.
+    names = list(levels)
+    finest = list(levels[names[-1]])
+    fine_totals = tagged.groupBy(*finest, *chunk).agg(*[F.sum(f"__v_{v}").alias(f"__t_{v}") for v in values])
     heads = []
     for lvl, keys in levels.items():
-        totals = tagged.groupBy(*keys, *chunk).agg(*[F.sum(f"__v_{v}").alias(f"__t_{v}") for v in values])
+        totals = fine_totals
+        if list(keys) != finest:
+            totals = fine_totals.groupBy(*keys, *chunk).agg(*[F.sum(f"__t_{v}").alias(f"__t_{v}") for v in values])
         before = Window.partitionBy(*keys).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
         heads.append(
             totals.select(

@@ -49,30 +49,33 @@ def with_event_time(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, on_invalid:
     on_invalid = on_invalid or cfg.on_invalid
     t = cfg.cols.time
     date_token, time_token = split_timestamp(t)
-    new_date = parse_date(date_token)
-    new_time = parse_time(truncate_time(time_token))
-    valid = new_date.isNotNull() & new_time.isNotNull()
-    return df.withColumns(
+    parsed = df.withColumns({"__date": parse_date(date_token), "__time": parse_time(truncate_time(time_token))})
+    valid = F.col("__date").isNotNull() & F.col("__time").isNotNull()
+    return parsed.withColumns(
         {
-            "new_date": checked(new_date, valid, "unreadable event time", F.col(t), on_invalid),
-            "new_time": checked(new_time, valid, "unreadable event time", F.col(t), on_invalid),
+            "new_date": checked(F.col("__date"), valid, "unreadable event time", F.col(t), on_invalid),
+            "new_time": checked(F.col("__time"), valid, "unreadable event time", F.col(t), on_invalid),
         }
-    )
+    ).drop("__date", "__time")
 
 
 def with_numbers(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, on_invalid: str | None = None) -> DataFrame:
     """Add the exact decimal duration and the 0/1 label, stopping on unreadable values."""
     on_invalid = on_invalid or cfg.on_invalid
     c, v = cfg.cols, cfg.values
-    dur = duration_decimal(c.step_duration, cfg.duration_scale)
-    dur_ok = F.col(c.step_duration).isNull() | dur.isNotNull()
-    label = encode_label(c.outcome, v.correct, v.incorrect)
-    return df.withColumns(
+    parsed = df.withColumns(
         {
-            DURATION: checked(dur, dur_ok, "unreadable duration", F.col(c.step_duration), on_invalid),
-            LABEL: checked(label, label.isNotNull(), "unknown outcome", F.col(c.outcome), on_invalid),
+            "__dur": duration_decimal(c.step_duration, cfg.duration_scale),
+            "__lab": encode_label(c.outcome, v.correct, v.incorrect),
         }
     )
+    dur_ok = F.col(c.step_duration).isNull() | F.col("__dur").isNotNull()
+    return parsed.withColumns(
+        {
+            DURATION: checked(F.col("__dur"), dur_ok, "unreadable duration", F.col(c.step_duration), on_invalid),
+            LABEL: checked(F.col("__lab"), F.col("__lab").isNotNull(), "unknown outcome", F.col(c.outcome), on_invalid),
+        }
+    ).drop("__dur", "__lab")
 
 
 def add_demographics(

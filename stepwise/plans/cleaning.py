@@ -70,16 +70,17 @@ def clean_log(
     leakage columns (after copying the export row number to `src_row`); remove
     excluded transactions; rename the duration and tutor event time; keep labelled
     rows; route survey rows aside; drop hint requests and then the hint columns;
-    drop button presses; merge old problem names; put the label last. Null tokens
-    are null from the start, and no filter drops a row for a missing value it
-    compares.
+    drop button presses; merge old problem names; put the label last. Filters
+    compare the export text, where a null token never equals a compared value,
+    so no filter drops a row for a missing value; tokens are nulled afterwards.
     """
     c, v = cfg.cols, cfg.values
     policy = policy or ColumnPolicy.default()
     require_columns(raw, policy.columns)
     df = raw.withColumn(c.src_row, F.col(c.export_row).cast("bigint"))
     df = drop_columns(df, policy.of(*DROP_CATEGORIES))
-    df = nullify_tokens(df, [n for n in df.columns if n != c.src_row], cfg.null_tokens)
+    # Row filters compare the export text (null tokens are never equal to the
+    # compared values), so they reach the parquet scan; tokens become nulls after.
     df = exclude_ids(df, c.transaction, excluded, excluded_id)
     df = rename_columns(df, {c.duration: c.step_duration, c.event_time: c.time})
     df = drop_unlabelled(df, c.outcome, cfg.null_tokens)
@@ -87,6 +88,8 @@ def clean_log(
     rest = drop_hint_requests(rest, c.response_type, v.hint_request)
     rest = drop_columns(rest, policy.of(HINT_DETAIL))
     rest = drop_control_events(rest, c.selection, v.control_selections)
+    rest = nullify_tokens(rest, [n for n in rest.columns if n != c.src_row], cfg.null_tokens)
     rest = rest.withColumn(c.problem, recode_values(c.problem, v.problem_recodes))
+    survey = nullify_tokens(survey, [n for n in survey.columns if n != c.src_row], cfg.null_tokens)
     cleaned = rest.select(*cleaned_columns(policy, cfg))
     return CleanedLog(cleaned=cleaned, survey=survey.select(*survey_columns(policy, cfg)))

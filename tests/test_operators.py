@@ -97,3 +97,13 @@ def test_profile_columns(spark):
         "kept": (3, 3, 3, "kept"),
         "sparse": (3, 1, 1, "sparse"),
     }
+
+
+def test_late_rows_do_not_depend_on_chunking(spark, sf001):
+    from stepwise import jobs
+
+    raw = jobs.raw_log(spark, sf001)
+    coarse = quality.out_of_order_rows(raw, chunk_rows=1 << 40)
+    fine = quality.out_of_order_rows(raw, chunk_rows=37)
+    assert sorted(map(tuple, coarse.collect())) == sorted(map(tuple, fine.collect()))
+    assert coarse.count() > 0

@@ -119,11 +119,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV folder written by `write_csv` with the given schema."""
+    """Read a CSV folder written by `write_csv` with the given schema.
+
+    The writer leaves nulls as empty fields and quotes empty texts (`""`); reading
+    with a null marker that never occurs keeps the two apart.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

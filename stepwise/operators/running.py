@@ -53,7 +53,13 @@ def running_totals(
     # columns); coarser levels re-aggregate that small table.
     names = list(levels)
     finest = list(levels[names[-1]])
-    fine_totals = tagged.groupBy(*finest, *chunk).agg(*[F.sum(f"__v_{v}").alias(f"__t_{v}") for v in values])
+    # Partitioned by the shared keys, every level's re-aggregation and window below
+    # runs without another exchange.
+    fine_totals = (
+        tagged.groupBy(*finest, *chunk)
+        .agg(*[F.sum(f"__v_{v}").alias(f"__t_{v}") for v in values])
+        .repartition(*common)
+    )
     heads = []
     for lvl, keys in levels.items():
         totals = fine_totals

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepwise.config import DEFAULT_CONFIG, DROP_CATEGORIES, ColumnPolicy
+from stepwise.config import DEFAULT_CONFIG, DROP_CATEGORIES, HINT_DETAIL, ColumnPolicy
 from stepwise.functions import decode_label as decode_label_expr
 from stepwise.functions import duration_decimal, null_tokens, parse_date, parse_time, present, recode_values
 from stepwise.functions import split_timestamp as split_timestamp_expr
@@ -66,11 +66,20 @@ def _nulled(df: DataFrame, *names: str) -> DataFrame:
 
 
 def validate_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every policy column with its category and whether the log has it (exact name)."""
-    log_cols = raw_log(spark, data_dir).columns
-    pol = table(spark, data_dir, "column_policy").select("column_name", "category").distinct()
-    have = spark.createDataFrame([(c,) for c in log_cols], "column_name string").withColumn("present", F.lit(True))
-    return pol.join(F.broadcast(have), "column_name", "left").select(
+    """Every policy column with its category and whether the log has it (exact name).
+
+    Fails before any row is read when a column the cleaning uses or drops is
+    absent; a missing pass-through column is only reported.
+    """
+    log_cols = set(raw_log(spark, data_dir).columns)
+    pol = policy(spark, data_dir)
+    checked_categories = {*DROP_CATEGORIES, HINT_DETAIL, "used"}
+    absent = [name for name, cat in pol.entries if cat in checked_categories and name not in log_cols]
+    if absent:
+        raise columns.MissingColumnsError(f"log lacks columns the cleaning uses or drops: {absent}")
+    report = table(spark, data_dir, "column_policy").select("column_name", "category").distinct()
+    have = spark.createDataFrame([(c,) for c in sorted(log_cols)], "column_name string").withColumn("present", F.lit(True))
+    return report.join(F.broadcast(have), "column_name", "left").select(
         "column_name", "category", F.coalesce(F.col("present"), F.lit(False)).alias("present")
     )
 

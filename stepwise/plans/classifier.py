@@ -99,11 +99,19 @@ def evaluate(scored: DataFrame, prior: float) -> dict[str, float]:
 def outcome_classifier(
     train_rows: DataFrame, score_rows: DataFrame, model_path: str, cfg: PrepConfig = DEFAULT_CONFIG
 ) -> tuple[DataFrame, dict[str, float]]:
-    """Train on `train_rows`, save the model to `model_path`, score `score_rows` and report metrics."""
+    """Train on `train_rows`, save the model to `model_path`, score `score_rows` and report metrics.
+
+    The metrics (log loss, the share-correct baseline's log loss, ROC AUC) are
+    logged and written as JSON next to the model (`<model_path>_metrics`).
+    """
     model = train(train_rows, cfg)
     model.model.write().overwrite().save(model_path)
     scored = score(model, score_rows, cfg)
     metrics = evaluate(scored, model.prior)
+    spark = train_rows.sparkSession
+    spark.createDataFrame([tuple(metrics.values())], ", ".join(f"{k} double" for k in metrics)).coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{model_path.rstrip('/')}_metrics")
     log.warning(
         "outcome model: cv log loss %.4f (share-correct baseline %.4f), AUC %.4f",
         metrics["log_loss"], metrics["prior_log_loss"], metrics["auc"],

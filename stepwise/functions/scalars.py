@@ -75,20 +75,23 @@ def starts_with_digit(c: str | Column) -> Column:
 def decimal_value(c: str | Column) -> Column:
     """Read a decimal number written with digits of any script; null if unreadable."""
     text = F.trim(ascii_digits(c))
-    return F.when(text.rlike(DECIMAL_TEXT), text.cast("double"))
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
 def duration_decimal(c: str | Column, scale: int = 6) -> Column:
-    """Read a duration as an exact decimal so running sums do not depend on order."""
+    """Read a duration as an exact decimal so running sums do not depend on order.
+
+    Null when the text is not a decimal number or does not fit the decimal type.
+    """
     c = col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.cast(f"decimal({38 - 10},{scale})"))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(f"decimal({38 - 10},{scale})"))
 
 
 def split_timestamp(c: str | Column) -> tuple[Column, Column]:
     """Date token (before the first space) and time token (to the next space or the end)."""
     parts = F.split(col(c), " ", 3)
     has_space = F.instr(col(c), " ") > 0
-    return F.when(has_space, parts.getItem(0)), F.when(has_space, parts.getItem(1))
+    return F.when(has_space, F.get(parts, 0)), F.when(has_space, F.get(parts, 1))
 
 
 def truncate_time(c: str | Column) -> Column:
@@ -122,11 +125,11 @@ def parse_time(c: str | Column) -> Column:
     c = col(c)
     parts = F.split(c, ":")
     n = F.size(parts)
-    h, m = parts.getItem(0), parts.getItem(1)
-    sec = F.when(n == 3, parts.getItem(2)).otherwise(F.lit("0"))
+    h, m = F.get(parts, 0), F.get(parts, 1)
+    sec = F.when(n == 3, F.get(parts, 2)).otherwise(F.lit("0"))
 
     def field(x: Column, top: int) -> Column:
-        return (F.length(x) <= 2) & _digits_only(x) & (x.cast("int") <= top)
+        return F.coalesce((F.length(x) <= 2) & _digits_only(x) & (x.try_cast("int") <= top), F.lit(False))
 
     ok = ((n == 2) | (n == 3)) & field(h, 23) & field(m, 59) & field(sec, 59)
     return F.when(ok, F.concat_ws(":", F.lpad(h, 2, "0"), F.lpad(m, 2, "0"), F.lpad(sec, 2, "0")))

@@ -41,7 +41,7 @@ def _features(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
     """Numeric features with missing values set to 0 plus a missing flag; categories as text."""
     cols = {}
     for name in NUMERIC:
-        value = F.col(name).cast("double")
+        value = F.col(name).try_cast("double")
         cols[f"f_{name}"] = F.coalesce(value, F.lit(0.0))
         cols[f"m_{name}"] = value.isNull().cast("double")
     for name in CATEGORICAL:

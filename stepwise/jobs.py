@@ -348,10 +348,8 @@ def _step_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step number of the previous row of the same session id (ordered by student, then time)."""
     df = _step_rows(spark, data_dir)
-    prev = F.col("step_number") - F.col("step_delta")
     return df.select(
-        C.src_row, C.transaction, C.session, "age_src_row", "step_number",
-        F.when(F.col("step_delta").isNotNull(), prev).cast("int").alias("previous_step"),
+        C.src_row, C.transaction, C.session, "age_src_row", "step_number", F.col("previous_step").cast("int")
     )
 
 

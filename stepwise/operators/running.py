@@ -1,17 +1,22 @@
-"""Running totals per group that stay parallel when one group holds much of the data.
+"""Running totals and previous-row values that stay parallel when one group is huge.
 
-A plain running window puts each group (a student) in one task, so a student
-with a third of all rows would be processed by one task. Here each group's
-ordered rows are cut into chunks that follow the order (for attempts: the date
-and hour, which lead the ordering), and the running total of a row is
+A plain running window puts each group (a student, a session) in one task, so a
+student with a third of all rows would be processed by one task. Here each
+group's ordered rows are cut into chunks that follow the order (for attempts:
+the date and hour, which lead the ordering), and
 
-    (total of the group's earlier chunks) + (running total inside its chunk).
+    running total of a row = (total of the group's earlier chunks)
+                             + (running total inside its chunk)
+    previous value of a row = previous row inside its chunk, or, for a chunk's
+                              first row, the last value of the chunk before it.
 
-The earlier-chunk totals come from a small aggregate per chunk and a window
-over the chunk table (one row per group and chunk). They enter the data as one
-extra row at the head of each chunk, so the per-chunk windows need a single
-exchange on (group, chunk) and no join. Several grouping levels that share
-leading keys (student; student and session) use the same exchange.
+The earlier-chunk totals and last values come from one aggregate per chunk and
+windows over that chunk table (one row per group and chunk). They enter the
+data as extra head rows at the start of each chunk, so every per-chunk window
+runs on a single exchange of the rows on (student, chunk) and no join is needed.
+The grouping levels (student; student and session) and the previous-row
+sequence (session id, students in order) all cluster on keys that include
+(student, chunk), so they share that exchange.
 """
 
 from __future__ import annotations
@@ -22,70 +27,105 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KIND = "__kind"
+# Head rows sort before the rows of their chunk: totals heads, then the previous-value head.
+TOTALS_HEAD, PREVIOUS_HEAD, ROW = 0, 1, 2
 
 
-def running_totals(
+def chunked_sequence(
     df: DataFrame,
     levels: Mapping[str, Sequence[str]],
     values: Mapping[str, Column],
     chunk: Sequence[str],
     order: Sequence[Column],
+    last_key: Column,
+    previous: tuple[str, Column, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Add `<level>_<value>`: the sum of `value` over the level's group up to and including each row.
+    """Add running sums `<level>_<value>` and, optionally, a previous-row value.
+
+    `levels` maps a prefix to group keys, coarsest first; each level's keys
+    extend the previous level's. `chunk` names columns that cut a group into
+    consecutive runs of `order`, and `last_key` is a sortable struct that is
+    largest for a chunk's last row in `order`. Sums include the current row;
+    nulls add nothing.
 
-    `levels` maps a prefix to its group keys, coarsest first; each level's keys
-    extend the previous level's. `chunk` names columns that cut each group into consecutive
-    runs of the order given by `order` (ascending, nulls last, like `order`'s lead).
-    Null values add nothing.
+    `previous=(name, value, group)` adds `name`: `value` on the previous row of
+    the sequence that partitions by `group` and orders by the first level's keys
+    (ascending, nulls last), then `chunk`, then `order`; null on a sequence's first
+    row. `group` must be among the finest level's keys.
     """
-    common = list(next(iter(levels.values())))
-    previous: list[str] = []
+    names = list(levels)
+    common = list(levels[names[0]])
+    finest = list(levels[names[-1]])
+    before: list[str] = []
     for keys in levels.values():
-        if list(keys[: len(previous)]) != previous:
+        if list(keys[: len(before)]) != before:
             raise ValueError("each level's keys must extend the previous level's keys")
-        previous = list(keys)
+        before = list(keys)
     chunk_order = [F.col(c).asc_nulls_last() for c in chunk]
+
     tagged = df.withColumns({f"__v_{v}": e for v, e in values.items()})
-    real = tagged.withColumns(
-        {KIND: F.lit(1), **{f"__{lvl}_{v}": F.col(f"__v_{v}") for lvl in levels for v in values}}
-    ).drop(*[f"__v_{v}" for v in values])
-    # One aggregate at the finest level (pruned to the key, chunk and value
-    # columns); coarser levels re-aggregate that small table.
-    names = list(levels)
-    finest = list(levels[names[-1]])
-    # Partitioned by the shared keys, every level's re-aggregation and window below
-    # runs without another exchange.
-    fine_totals = (
-        tagged.groupBy(*finest, *chunk)
-        .agg(*[F.sum(f"__v_{v}").alias(f"__t_{v}") for v in values])
-        .repartition(*common)
-    )
+    aggs = [F.sum(f"__v_{v}").alias(f"__t_{v}") for v in values]
+    if previous is not None:
+        name, value, group = previous
+        if not set(group) <= set(finest):
+            raise ValueError("the previous-row group must be among the finest level's keys")
+        tagged = tagged.withColumns({"__pv": value, "__pk": last_key})
+        aggs.append(F.max_by(F.col("__pv"), F.col("__pk")).alias("__last"))
+    # One aggregate at the finest level, read from the input's few key and value
+    # columns; partitioned by the shared keys so every level's re-aggregation and
+    # window below runs without another exchange.
+    fine = tagged.groupBy(*finest, *chunk).agg(*aggs).repartition(*common)
+
     heads = []
     for lvl, keys in levels.items():
-        totals = fine_totals
+        totals = fine
         if list(keys) != finest:
-            totals = fine_totals.groupBy(*keys, *chunk).agg(*[F.sum(f"__t_{v}").alias(f"__t_{v}") for v in values])
-        before = Window.partitionBy(*keys).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+            totals = fine.groupBy(*keys, *chunk).agg(*[F.sum(f"__t_{v}").alias(f"__t_{v}") for v in values])
+        earlier = Window.partitionBy(*keys).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
         heads.append(
             totals.select(
-                *keys,
-                *chunk,
-                F.lit(0).alias(KIND),
-                *[F.sum(f"__t_{v}").over(before).alias(f"__{lvl}_{v}") for v in values],
+                *keys, *chunk, F.lit(TOTALS_HEAD).alias(KIND),
+                *[F.sum(f"__t_{v}").over(earlier).alias(f"__{lvl}_{v}") for v in values],
             )
         )
+    if previous is not None:
+        name, value, group = previous
+        sequence = [*[F.col(k).asc_nulls_last() for k in common], *chunk_order]
+        prior_chunk = F.lag("__last").over(Window.partitionBy(*group).orderBy(*sequence))
+        heads.append(
+            fine.where(F.col(group[0]).isNotNull())
+            .select(*finest, *chunk, F.lit(PREVIOUS_HEAD).alias(KIND), prior_chunk.alias("__pv"))
+        )
+
+    real = tagged.withColumns(
+        {KIND: F.lit(ROW), **{f"__{lvl}_{v}": F.col(f"__v_{v}") for lvl in levels for v in values}}
+    )
     rows = real
     for head in heads:
         rows = rows.unionByName(head, allowMissingColumns=True)
     rows = rows.repartition(*common, *chunk)
     within = [F.col(KIND).asc(), *order]
-    out = rows.withColumns(
-        {
-            f"{lvl}_{v}": F.sum(f"__{lvl}_{v}").over(
-                Window.partitionBy(*keys, *chunk).orderBy(*within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            )
-            for lvl, keys in levels.items()
-            for v in values
-        }
-    )
-    return out.where(F.col(KIND) == 1).drop(KIND, *[f"__{lvl}_{v}" for lvl in levels for v in values])
+    features = {
+        f"{lvl}_{v}": F.sum(f"__{lvl}_{v}").over(
+            Window.partitionBy(*keys, *chunk).orderBy(*within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        for lvl, keys in levels.items()
+        for v in values
+    }
+    if previous is not None:
+        name, value, group = previous
+        features[name] = F.lag("__pv").over(Window.partitionBy(*group, *common, *chunk).orderBy(*within))
+    out = rows.withColumns(features).where(F.col(KIND) == ROW)
+    temp = [KIND, "__pv", "__pk", *[f"__v_{v}" for v in values], *[f"__{lvl}_{v}" for lvl in levels for v in values]]
+    return out.drop(*[t for t in temp if t in out.columns])
+
+
+def running_totals(
+    df: DataFrame,
+    levels: Mapping[str, Sequence[str]],
+    values: Mapping[str, Column],
+    chunk: Sequence[str],
+    order: Sequence[Column],
+) -> DataFrame:
+    """`chunked_sequence` without a previous-row value."""
+    return chunked_sequence(df, levels, values, chunk, order, F.lit(None))

@@ -30,13 +30,11 @@ from stepwise.functions import (
     step_number,
     truncate_time,
 )
-from stepwise.operators.running import running_totals
+from stepwise.operators.running import chunked_sequence
 from stepwise.operators.sequences import (
     TIEBREAK,
     event_order,
     keys_present,
-    previous_value,
-    session_sequence_order,
     with_tiebreak,
 )
 
@@ -112,8 +110,9 @@ def add_demographics(
     return with_tiebreak(df)
 
 
-def _chunked_totals(df: DataFrame, cfg: PrepConfig) -> DataFrame:
-    """Running sums of duration, label, labelled rows and rows per student and per student-session."""
+def _sequence(df: DataFrame, cfg: PrepConfig, with_previous_step: bool = False) -> DataFrame:
+    """Chunked running sums of duration, label, labelled rows and rows per student and
+    per student-session, and optionally the previous step number in the session id."""
     c = cfg.cols
     values = {
         "dur": F.col(DURATION),
@@ -121,27 +120,25 @@ def _chunked_totals(df: DataFrame, cfg: PrepConfig) -> DataFrame:
         "nlab": F.when(F.col(LABEL).isNotNull(), F.lit(1)).otherwise(F.lit(0)),
         "n": F.lit(1),
     }
+    last = F.struct(
+        F.col("new_time").isNull(), F.col("new_time"), F.col(c.src_row),
+        F.col("age_src_row").isNull(), F.col("age_src_row"), F.col(TIEBREAK),
+    )
+    previous = ("previous_step", F.col("step_number"), [c.session]) if with_previous_step else None
     df = df.withColumn("__hour", F.substr(F.col("new_time"), F.lit(1), F.lit(2)))
-    out = running_totals(
+    out = chunked_sequence(
         df,
         {"s": [c.student], "p": [c.student, c.session]},
         values,
         ["new_date", "__hour"],
         event_order(cfg),
+        last,
+        previous,
     )
     return out.drop("__hour")
 
 
-def add_running_features(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, include_current: bool = True) -> DataFrame:
-    """Running duration and share correct per student and per student-session.
-
-    Durations sum as exact decimals and are null on rows whose own duration is
-    missing. With `include_current=True` the shares include the row itself (so
-    they reveal its label); `False` uses only earlier rows and is null on a
-    group's first row. A missing student gets nulls; a missing session gets null
-    session features. The sums are chunked running totals, so one very active
-    student is still spread over many tasks.
-    """
+def _running_columns(include_current: bool, cfg: PrepConfig) -> dict[str, Column]:
     c = cfg.cols
     has_student = keys_present(c.student)
     has_session = keys_present(c.student, c.session)
@@ -155,15 +152,28 @@ def add_running_features(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, includ
             lab, n = lab - own_lab, n - own_n
         return F.when(n > 0, lab / n)
 
-    out = _chunked_totals(df, cfg).withColumns(
-        {
-            "problem_duration": F.when(has_session & dur.isNotNull(), F.col("p_dur").cast("double")),
-            "total_duration": F.when(has_student & dur.isNotNull(), F.col("s_dur").cast("double")),
-            "problem_pc": F.when(has_session, share("p")),
-            "total_pc": F.when(has_student, share("s")),
-        }
-    )
-    return out.drop(*[f"{lvl}_{v}" for lvl in ("s", "p") for v in ("dur", "lab", "nlab", "n")])
+    return {
+        "problem_duration": F.when(has_session & dur.isNotNull(), F.col("p_dur").cast("double")),
+        "total_duration": F.when(has_student & dur.isNotNull(), F.col("s_dur").cast("double")),
+        "problem_pc": F.when(has_session, share("p")),
+        "total_pc": F.when(has_student, share("s")),
+    }
+
+
+_SUMS = [f"{lvl}_{v}" for lvl in ("s", "p") for v in ("dur", "lab", "nlab", "n")]
+
+
+def add_running_features(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, include_current: bool = True) -> DataFrame:
+    """Running duration and share correct per student and per student-session.
+
+    Durations sum as exact decimals and are null on rows whose own duration is
+    missing. With `include_current=True` the shares include the row itself (so
+    they reveal its label); `False` uses only earlier rows and is null on a
+    group's first row. A missing student gets nulls; a missing session gets null
+    session features. The sums are chunked running totals, so one very active
+    student is still spread over many tasks.
+    """
+    return _sequence(df, cfg).withColumns(_running_columns(include_current, cfg)).drop(*_SUMS)
 
 
 def running_counts(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -171,7 +181,7 @@ def running_counts(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame
     c = cfg.cols
     has_student = keys_present(c.student)
     has_session = keys_present(c.student, c.session)
-    out = _chunked_totals(df, cfg).withColumns(
+    out = _sequence(df, cfg).withColumns(
         {
             "problem_correct": F.when(has_session, F.col("p_lab").cast("bigint")),
             "total_correct": F.when(has_student, F.col("s_lab").cast("bigint")),
@@ -179,35 +189,45 @@ def running_counts(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame
             "total_count": F.when(has_student, F.col("s_n").cast("bigint")),
         }
     )
-    return out.drop(*[f"{lvl}_{v}" for lvl in ("s", "p") for v in ("dur", "lab", "nlab", "n")])
+    return out.drop(*_SUMS)
 
 
 def with_step_number(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, on_invalid: str | None = None) -> DataFrame:
-    """Add `step_number`, the integer after the first marker of the selection."""
+    """Add `step_number`, the integer after the first marker of the selection.
+
+    Only rows with a session need one (the others leave the engineered table), so
+    only those stop the job when the selection has no step number.
+    """
     on_invalid = on_invalid or cfg.on_invalid
     c = cfg.cols
     value, valid = step_number(c.selection, cfg.values.step_marker)
+    valid = valid | F.col(c.session).isNull()
     return df.withColumn(
-        "step_number", checked(value, valid, "no step number in selection", F.col(c.selection), on_invalid)
+        "step_number",
+        F.when(
+            F.col(c.session).isNotNull(),
+            checked(value, valid, "no step number in selection", F.col(c.selection), on_invalid),
+        ),
     )
 
 
-def add_step_order(
-    df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, keys: list[str] | None = None, on_invalid: str | None = None
-) -> DataFrame:
+def add_step_order(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, on_invalid: str | None = None) -> DataFrame:
     """Drop attempts without a session and label the rest First/Same/Next/Skip Ahead/Skip Back.
 
     Each row is compared with the previous row of the same session id, ordered by
     student (missing last) and time, so students sharing a session id share one
-    sequence. Passing `keys=[student, session]` compares within a student only and
-    reuses the student exchange of the running features.
+    sequence. The previous step comes from the chunked sequence operator, so it
+    runs on the student exchange and a very long session is not one task.
     """
+    df = with_step_number(df, cfg, on_invalid)
+    df = _sequence(df, cfg, with_previous_step=True).drop(*_SUMS)
+    return _classify(df, cfg)
+
+
+def _classify(df: DataFrame, cfg: PrepConfig) -> DataFrame:
     c = cfg.cols
-    keys = keys or [c.session]
     df = df.where(F.col(c.session).isNotNull())
-    df = with_step_number(df, cfg, on_invalid)
-    prev = previous_value("step_number", keys, session_sequence_order(cfg))
-    df = df.withColumn("step_delta", (F.col("step_number") - prev).cast("int"))
+    df = df.withColumn("step_delta", (F.col("step_number") - F.col("previous_step")).cast("int"))
     return df.withColumn("step_order", classify_step("step_delta"))
 
 
@@ -245,12 +265,13 @@ def engineer_features(
     cleaned_cols = cleaned.columns
     df = prepare_attempts(cleaned, cfg, on_invalid)
     df = add_demographics(df, survey, cfg, duplicates)
-    df = add_running_features(df, cfg, include_current)
-    df = add_step_order(df, cfg, on_invalid=on_invalid)
+    df = with_step_number(df, cfg, on_invalid)
+    df = _sequence(df, cfg, with_previous_step=True)
+    df = _classify(df.withColumns(_running_columns(include_current, cfg)).drop(*_SUMS), cfg)
     df = df.withColumn(c.step_duration, F.col(DURATION).cast("double"))
     cols = engineered_columns(cleaned_cols, cfg)
     if keep_internal:
-        cols = [*cols[:-1], "age_src_row", "step_number", "step_delta", LABEL, TIEBREAK, cols[-1]]
+        cols = [*cols[:-1], "age_src_row", "step_number", "previous_step", "step_delta", LABEL, TIEBREAK, cols[-1]]
     return df.select(*cols)
 
 

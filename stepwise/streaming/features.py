@@ -127,6 +127,6 @@ def read_running_features(spark: SparkSession, state_root: str, columns: list[st
     root = state_root.rstrip("/")
     latest = spark.read.parquet(f"{root}/entities").groupBy(ENTITY).agg(F.max("batch_id").alias("batch_id"))
     rows = spark.read.parquet(f"{root}/rows").join(latest, [ENTITY, "batch_id"], "inner")
-    internal = {ENTITY, "batch_id", "age_src_row", "step_number", "step_delta", "__label", "__seq"}
+    internal = {ENTITY, "batch_id", "age_src_row", "step_number", "previous_step", "step_delta", "__label", "__seq"}
     columns = columns or [x for x in rows.columns if x not in internal]
     return rows.select(*columns)

@@ -38,7 +38,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "tutor_log")
+    return spread(table(spark, data_dir, "tutor_log"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A log written as a few large row groups is read by a few tasks, however many
+    cores there are; the row-level parsing that follows then runs on those few.
+    Such a scan is spread round-robin over the default parallelism. A large log
+    already yields many splits and is left as it is (no extra exchange).
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def excluded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
 # join sides after measuring them, partition coalescing, skew-join splitting),
-# naive UTC times, and no web UI.
+# naive UTC times, and no web UI. The cleaning projection over the export's many
+# text columns generates methods above the JVM's default JIT size limit; letting
+# the JIT compile them roughly halves the time of that stage.
+JIT_HUGE_METHODS = "-XX:-DontCompileHugeMethods"
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.driver.extraJavaOptions": JIT_HUGE_METHODS,
+    "spark.executor.extraJavaOptions": JIT_HUGE_METHODS,
 }
 
 

@@ -132,3 +132,47 @@ def test_invalid_time_is_null_with_null_policy(spark, odd):
     log = jobs._log(spark, odd)
     eng = engineering.engineer_features(log.cleaned, log.survey, on_invalid="null")
     assert eng.count() > 0
+
+
+def _python_age(text):
+    """Independent reading of an age answer: first character a decimal digit, whole text a number."""
+    import unicodedata
+
+    if text is None or text == "" or not text[0].isdecimal():
+        return False, None
+    digits = "".join(str(unicodedata.decimal(ch)) if ch.isdecimal() else ch for ch in text.strip())
+    try:
+        if not all(ch.isdigit() or ch == "." for ch in digits) or digits.startswith(".") or digits.endswith("."):
+            return True, None
+        return True, float(digits)
+    except ValueError:
+        return True, None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_age_answers_match_python_reading(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    survey = jobs.extract_survey_rows(spark, data_dir).where(F.col("selection") == "dorminTextField1")
+    want = []
+    for r in survey.select("src_row", "anon_student_id", "input").collect():
+        accepted, value = _python_age(r["input"])
+        if accepted:
+            want.append((r["src_row"], r["anon_student_id"], r["input"], value))
+    got = [tuple(r) for r in jobs.age_answers(spark, data_dir).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_attach_age_matches_brute_force(spark, sf001):
+    cleaned = jobs.clean_log(spark, sf001).select("src_row", "transaction_id", "anon_student_id").collect()
+    answers = {}
+    for r in jobs.age_answers(spark, sf001).collect():
+        answers.setdefault(r["anon_student_id"], []).append((r["src_row"], r["age"]))
+    want = []
+    for r in cleaned:
+        found = answers.get(r["anon_student_id"]) if r["anon_student_id"] is not None else None
+        for age_row, age in found or [(None, None)]:
+            want.append((r["src_row"], r["transaction_id"], r["anon_student_id"], age_row, age))
+    got = [tuple(r) for r in jobs.attach_age(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    demo = [tuple(r) for r in jobs.add_demographics(spark, sf001).select("src_row", "transaction_id", "anon_student_id", "age_src_row", "age").collect()]
+    assert sorted(demo, key=str) == sorted(want, key=str)

@@ -4,10 +4,10 @@ Input is the cleaned table and the survey answers set aside by cleaning. The
 result has one row per cleaned attempt and accepted age answer of its student
 (or one row with a null age), minus attempts without a session.
 
-Plan shape: the survey is reduced to two per-student lookups (one aggregate and
-one filter) and joined to the attempts; the running features then need one
-exchange on the student (the student and student-session windows share it) and
-step order one exchange on the session id.
+Plan shape: the survey is reduced to one row per student (one aggregate) and
+joined to the attempts; the running features and the step order then run on a
+single exchange of the attempts on (student, date, hour) through the chunked
+sequence operator (`stepwise.operators.running`).
 """
 
 from __future__ import annotations

@@ -9,6 +9,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +67,17 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy(spark: SparkSession, data_dir: str) -> ColumnPolicy:
-    """The column policy table of the folder (metadata: one row per export column)."""
-    return cleaning.load_policy(spark, f"{data_dir.rstrip('/')}/column_policy.parquet")
+    """The column policy table of the folder (metadata: one row per export column).
+
+    Read once per session and folder; the policy describes the export's fixed
+    columns and does not change while jobs run.
+    """
+    return _policy(spark, data_dir.rstrip("/"))
+
+
+@lru_cache(maxsize=64)
+def _policy(spark: SparkSession, data_dir: str) -> ColumnPolicy:
+    return cleaning.load_policy(spark, f"{data_dir}/column_policy.parquet")
 
 
 def _log(spark: SparkSession, data_dir: str) -> CleanedLog:

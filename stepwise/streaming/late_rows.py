@@ -12,9 +12,11 @@ student are handled together in one pandas call.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,6 +84,8 @@ def late_rows(stream: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
         t.alias("event_time"),
         ts.alias("ts"),
     )
+    # Ship the per-student function by value, so Python workers need not import this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return rows.groupBy("anon_student_id").applyInPandasWithState(
         _flag, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

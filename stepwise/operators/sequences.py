@@ -42,10 +42,6 @@ def event_order(cfg: PrepConfig = DEFAULT_CONFIG) -> list[Column]:
     ]
 
 
-def session_sequence_order(cfg: PrepConfig = DEFAULT_CONFIG) -> list[Column]:
-    """Order inside a session id: student (missing last), then the chronological order."""
-    return [F.col(cfg.cols.student).asc_nulls_last(), *event_order(cfg)]
-
 
 def running_window(keys: Sequence[str], order: Sequence[Column], include_current: bool = True) -> Window:
     end = Window.currentRow if include_current else -1
@@ -58,18 +54,6 @@ def running_sum(value: str | Column, keys: Sequence[str], order: Sequence[Column
     return F.sum(v).over(running_window(keys, order))
 
 
-def running_count(keys: Sequence[str], order: Sequence[Column]) -> Column:
-    """1-based position of the row within its group."""
-    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-
-
-def running_mean(
-    value: str | Column, keys: Sequence[str], order: Sequence[Column], include_current: bool = True
-) -> Column:
-    """Mean of `value` over the group's rows up to this one; with `include_current=False`
-    the frame ends at the previous row and a group's first row gets null."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.avg(v).over(running_window(keys, order, include_current))
 
 
 def previous_value(value: str | Column, keys: Sequence[str], order: Sequence[Column]) -> Column:

@@ -107,3 +107,64 @@ def test_late_rows_do_not_depend_on_chunking(spark, sf001):
     fine = quality.out_of_order_rows(raw, chunk_rows=37)
     assert sorted(map(tuple, coarse.collect())) == sorted(map(tuple, fine.collect()))
     assert coarse.count() > 0
+
+
+def test_chunked_sequence_equals_plain_windows(spark):
+    """A hot student, shared sessions, null keys and ties: chunked results equal plain windows."""
+    import random
+
+    from stepwise.operators.running import chunked_sequence
+    from stepwise.operators.sequences import previous_value, running_sum
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(6000):
+        student = "hot" if i % 3 else rng.choice(["s1", "s2", "s3", None])
+        session = rng.choice(["x", "y", "z", None]) if student != "hot" else rng.choice(["x", "h1", "h2", "h3"])
+        day = rng.randrange(0, 5)
+        hour = rng.randrange(0, 3)
+        src = rng.randrange(0, 1500)
+        value = rng.choice([None, 1, 2, 3])
+        step = rng.choice([None, 1, 2, 5])
+        rows.append((i, student, session, day, hour, src, value, step))
+    df = spark.createDataFrame(rows, "id long, student string, session string, day int, hour int, src long, v int, step int")
+    order = [F.col("day").asc_nulls_last(), F.col("hour").asc_nulls_last(), F.col("src").asc_nulls_last(), F.col("id")]
+    last = F.struct(F.col("hour"), F.col("src"), F.col("id"))
+    got = chunked_sequence(
+        df, {"s": ["student"], "p": ["student", "session"]}, {"v": F.col("v"), "n": F.lit(1)},
+        ["day", "hour"], order, last, ("prev", F.col("step"), ["session"]),
+    ).select("id", "s_v", "s_n", "p_v", "p_n", "prev")
+    want = df.select(
+        "id",
+        running_sum("v", ["student"], order).alias("s_v"),
+        running_sum(F.lit(1), ["student"], order).alias("s_n"),
+        running_sum("v", ["student", "session"], order).alias("p_v"),
+        running_sum(F.lit(1), ["student", "session"], order).alias("p_n"),
+        F.when(F.col("session").isNotNull(), previous_value("step", ["session"], [F.col("student").asc_nulls_last(), *order])).alias("prev"),
+    )
+    got_rows = {r["id"]: tuple(r) for r in got.collect()}
+    want_rows = {r["id"]: tuple(r) for r in want.collect()}
+    for i, w in want_rows.items():
+        g = got_rows[i]
+        session_known = rows[i][2] is not None
+        assert g[:5] == w[:5], (i, g, w)
+        if session_known:
+            assert g[5] == w[5], (i, g, w)
+
+
+def test_small_projection_and_membership_operators(spark, tmp_path):
+    from stepwise.sources.export import read_table
+
+    df = spark.createDataFrame(
+        [("S1", "15", "a"), ("S2", "x1", "b"), ("S3", None, "c"), ("S1", "２", "d")], "student string, answer string, other string"
+    )
+    path = str(tmp_path / "t.parquet")
+    df.write.parquet(path)
+    back = read_table(spark, path)
+    assert columns.select_columns(back, ["answer", "student"]).columns == ["answer", "student"]
+    assert sorted(r[0] for r in filters.keep_leading_digit(back, "answer").select("other").collect()) == ["a", "d"]
+    members = spark.createDataFrame([("S1",), ("S1",), ("S3",)], "student string")
+    assert filters.keep_members(back, "student", members).count() == 3
+    assert filters.keep_value(back, "student", "S2").count() == 1
+    with pytest.raises(MissingColumnsError):
+        columns.select_columns(back, ["nope"])

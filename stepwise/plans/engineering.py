@@ -4,10 +4,10 @@ Input is the cleaned table and the survey answers set aside by cleaning. The
 result has one row per cleaned attempt and accepted age answer of its student
 (or one row with a null age), minus attempts without a session.
 
-Plan shape: the survey is reduced to one row per student (one aggregate) and
-joined to the attempts; the running features and the step order then run on a
-single exchange of the attempts on (student, date, hour) through the chunked
-sequence operator (`stepwise.operators.running`).
+Plan shape: the survey gives a per-student sex lookup (one aggregate) and the
+accepted age answers, both joined to the attempts; the running features and
+the step order then run on a single exchange of the attempts on (student, date,
+hour) through the chunked sequence operator (`stepwise.operators.running`).
 """
 
 from __future__ import annotations
@@ -19,17 +19,15 @@ from stepwise.config import DEFAULT_CONFIG, PrepConfig
 from stepwise.functions import (
     checked,
     classify_step,
-    decimal_value,
     duration_decimal,
     encode_label,
-    null_tokens,
     parse_date,
     parse_time,
     split_timestamp,
-    starts_with_digit,
     step_number,
     truncate_time,
 )
+from stepwise.operators.attributes import age_answers, attach_answers, attach_attribute, sex_lookup
 from stepwise.operators.running import chunked_sequence
 from stepwise.operators.sequences import (
     TIEBREAK,
@@ -82,32 +80,21 @@ def add_demographics(
     """Attach `sex` (last answer) and `age` (one copy per accepted answer, or the last one).
 
     Adds `age_src_row`, the export row of the age answer, which orders the copies.
-    Both answers come from one aggregate over the survey rows (one row per
-    student: the last sex answer and the list of accepted age answers), so the
-    survey is read once and joined once; the list is exploded after the join.
+    Sex is one aggregate over the survey (one row per student); ages are the
+    accepted answer rows themselves, joined one-to-many, so no student's answers
+    are ever gathered into one list. Both lookups are small next to the attempts,
+    and adaptive execution broadcasts them when their measured size allows.
     """
-    c, v = cfg.cols, cfg.values
-    sel = F.col(c.selection)
-    answer = null_tokens(c.input, cfg.null_tokens)
-    accepted = (sel == v.age_question) & starts_with_digit(c.input)
-    age = F.struct(F.col(c.src_row).alias("age_src_row"), decimal_value(c.input).alias("age"))
-    lookup = (
-        survey.where(sel.isin(v.sex_question, v.age_question) & F.col(c.student).isNotNull())
-        .groupBy(c.student)
-        .agg(
-            F.max_by(answer, F.when(sel == v.sex_question, F.col(c.src_row))).alias("sex"),
-            F.collect_list(F.when(accepted, age)).alias("__ages"),
-        )
-    )
-    if duplicates == "last":
-        lookup = lookup.withColumn("__ages", F.slice(F.array_sort("__ages"), -1, 1))
-    elif duplicates != "keep":
-        raise ValueError("duplicates must be 'keep' or 'last'")
-    df = attempts.join(lookup, c.student, "left").select(
-        *attempts.columns, "sex", F.explode_outer("__ages").alias("__age")
+    c = cfg.cols
+    sex = sex_lookup(survey, cfg).where(F.col(c.student).isNotNull())
+    ages = (
+        age_answers(survey, cfg)
+        .where(F.col(c.student).isNotNull())
+        .select(c.student, F.col(c.src_row).alias("age_src_row"), "age")
     )
-    df = df.withColumns({"age_src_row": F.col("__age.age_src_row"), "age": F.col("__age.age")}).drop("__age")
-    return with_tiebreak(df)
+    df = attach_attribute(attempts, sex, c.student)
+    df = attach_answers(df, ages, c.student, duplicates)
+    return with_tiebreak(df.select(*attempts.columns, "sex", "age_src_row", "age"))
 
 
 def _sequence(df: DataFrame, cfg: PrepConfig, with_previous_step: bool = False) -> DataFrame:

@@ -439,7 +439,9 @@ def engineer_features_leak_free(spark: SparkSession, data_dir: str) -> DataFrame
 def sort_engineered_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engineered row's 1-based position in the chronologically sorted engineered file."""
     log = _log(spark, data_dir)
-    df = engineering.engineer_features(log.cleaned, log.survey, CFG, keep_internal=True)
+    df = engineering.engineer_features(log.cleaned, log.survey, CFG, keep_internal=True).select(
+        C.src_row, C.transaction, C.student, "new_date", "new_time", "age_src_row", "__seq"
+    )
     order = [F.col(C.student).asc_nulls_last(), *event_order(CFG)]
     ranked = with_position(df, order, "position")
     return ranked.select("position", C.src_row, C.transaction, C.student, "new_date", "new_time")

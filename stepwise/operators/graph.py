@@ -1,11 +1,11 @@
-"""Groups of students linked through shared session ids (connected components).
-
-The graph is bipartite: students on one side, session ids on the other, one
-edge per distinct (student, session) pair. No student-student pairs are ever
-formed, so a session shared by many students costs one edge per student.
-Labels propagate as minima in both directions until nothing changes; each round
-is two aggregates and joins, and the label table is checkpointed to the shared
-checkpoint folder so the lineage stays short.
+"""Connected components of a graph given as an edge table.
+
+Each round replaces edges in two steps: every node points its larger neighbours
+at the smallest node it knows, then its smaller ones. Components shrink to stars
+around their smallest node in a number of rounds that grows with the logarithm
+of the longest path, so long chains need no round limit. Rounds are aggregates
+and joins over edges, checkpointed to the shared checkpoint folder; no group of
+neighbours is gathered in one task.
 """
 
 from __future__ import annotations
@@ -16,33 +16,52 @@ from pyspark.sql import functions as F
 from stepwise.session import checkpoint_dir
 
 
-def connected_groups(edges: DataFrame, node: str, link: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """`node` and `component` (its component's smallest node) for every node that is not the smallest itself.
+
+    Nodes may have any orderable type. Edges with a null end and loops link nothing.
+    """
+    checkpoint_dir(edges.sparkSession)
+    current = (
+        edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        seen = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if seen == before or not seen[0]:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        before = seen
+        current = _toward_smaller(_toward_larger(current)).checkpoint()
+
+
+def _toward_larger(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("v", "u"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _toward_smaller(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    others = edges.join(smallest, "u").where("v > m").select("v", "m")
+    return smallest.select("u", "m").union(others).toDF("u", "v").distinct()
+
+
+def connected_groups(edges: DataFrame, node: str, link: str) -> DataFrame:
     """One row per node: `group_id` (smallest node id of its component) and `group_size`.
 
     `edges` holds (node, link) pairs; nodes sharing a link value are connected. A
-    node whose links are all null is alone.
+    node whose links are all null is alone. A link shared by many nodes costs one
+    edge per node: each is tied to the link's smallest node.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
     pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("l")).where(F.col("n").isNotNull()).distinct()
-    pairs = pairs.checkpoint()
-    linked = pairs.where(F.col("l").isNotNull())
-    labels = pairs.select("n").distinct().withColumn("g", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        link_label = linked.join(labels, "n").groupBy("l").agg(F.min("g").alias("lg"))
-        offered = linked.join(link_label, "l").groupBy("n").agg(F.min("lg").alias("offer"))
-        updated = (
-            labels.join(offered, "n", "left")
-            .select("n", F.least(F.col("g"), F.coalesce(F.col("offer"), F.col("g"))).alias("g"), F.col("g").alias("old"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("g") != F.col("old")).limit(1).count()
-        labels = updated.select("n", "g")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("g").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "g").select(
-        F.col("n").alias(node), F.col("g").alias("group_id"), F.col("group_size").cast("bigint")
+    first = pairs.where(F.col("l").isNotNull()).groupBy("l").agg(F.min("n").alias("first"))
+    found = connected_components(pairs.join(first, "l").select("n", "first"), "n", "first")
+    labels = (
+        pairs.select(F.col("n").alias("node")).distinct().join(found, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("group_id"))
     )
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select(F.col("node").alias(node), "group_id", "group_size")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared work folder, unique to this call."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, also where it is not installed.
+
+    Sent once per Spark application, as `--py-files` would.
+    """
+    sc = spark.sparkContext
+    if "stepwise.zip" in sc._python_includes:
+        return
+    folder = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="stepwise-package-")) / "stepwise.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for path in folder.rglob("*.py"):
+            out.write(path, path.relative_to(folder.parent))
+    sc.addPyFile(str(archive))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwise.llm import quality, toxicity
+from stepwise.llm import language, quality, toxicity
+from stepwise.llm.decontaminate import contamination
 from stepwise.llm.exact_duplicates import exact_duplicates
 from stepwise.llm.labelled import fold, labelled_texts
 from stepwise.llm.near_duplicates import near_duplicate_classes
+from stepwise.llm.pieces import encode_pieces
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +40,26 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _table(spark, data_dir, "documents"), fold("doc_id", 4, 2)
     examples = labelled_texts(docs, _table(spark, data_dir, "labels"), "toxic", held_out, toxicity.EXAMPLES)
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(examples)).withColumn("held_out", held_out)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of benchmark items."""
+    return contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from those outside one fold of three."""
+    docs, held_out = _table(spark, data_dir, "documents"), fold("doc_id", 3, 1)
+    examples = labelled_texts(docs, docs, "lang", held_out, language.EXAMPLES)
+    return language.identify_language(docs, language.fit_language(examples)).withColumn("held_out", held_out)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, with a tenth of the merges dropped."""
+    return encode_pieces(_table(spark, data_dir, "documents"), piece_model(tokenizer_dir))
+
+
+def piece_model(tokenizer_dir: str | None = None) -> bytes:
+    """The SentencePiece model in the folder, which is TOKENIZER_DIR unless given."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()

@@ -12,14 +12,14 @@ def fold(id_col: str, folds: int, which: int) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, limit: int, id_col: str = "doc_id") -> DataFrame:
-    """`text` and `label` (double) of at most `limit` labelled documents that are not held out.
+    """`text` and `label` of at most `limit` labelled documents that are not held out.
 
     Which ones is decided by a hash of the id. The sample's ids are few enough to
     broadcast whatever the size of the tables. Rows without a label or text are left out.
     """
     chosen = (
         labels.where(F.col(label).isNotNull() & ~held_out)
-        .select(F.col(id_col).alias("id"), F.col(label).cast("double").alias("label"))
+        .select(F.col(id_col).alias("id"), F.col(label).alias("label"))
         .orderBy(F.xxhash64("id"), "id").limit(limit)
     )
     texts = docs.select(F.col(id_col).alias("id"), "text").where("text is not null")

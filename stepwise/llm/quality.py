@@ -99,7 +99,7 @@ def fit_quality(examples: DataFrame, dimensions: int = 64, neighbours: int = 15)
                     [pa.array([c.tobytes() for c in counts]), batch.column("label").slice(row, len(counts))], ["counts", "label"]
                 )
 
-    rows = examples.mapInArrow(count, "counts binary, label double").toArrow()
+    rows = examples.select("text", F.col("label").cast("double")).mapInArrow(count, "counts binary, label double").toArrow()
     if not rows.num_rows:
         raise ValueError("no labelled document to learn from")
     counts = np.stack([np.frombuffer(c, np.float32) for c in rows["counts"].to_pylist()])

@@ -67,13 +67,19 @@ def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return of[every != 0], every[every != 0]
 
 
-def term_counts(data: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, vocabulary index and count of each text's known terms. `vocabulary` holds sorted keys."""
+def term_counts(
+    data: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, vocabulary index and count of each text's known terms; of each text, how many others there are.
+
+    `vocabulary` holds sorted keys.
+    """
     text, keys = terms(data, offsets)
     at = np.minimum(np.searchsorted(vocabulary, keys), len(vocabulary) - 1)
     known = vocabulary[at] == keys
     pair, counts = np.unique(text[known] * len(vocabulary) + at[known], return_counts=True)
-    return pair // len(vocabulary), pair % len(vocabulary), counts
+    others = np.bincount(text[~known], minlength=len(offsets) - 1)
+    return pair // len(vocabulary), pair % len(vocabulary), counts, others
 
 
 def fit_toxicity(examples: DataFrame, vocabulary: int = VOCABULARY, block: int = 64) -> ToxicityIndex:
@@ -85,7 +91,7 @@ def fit_toxicity(examples: DataFrame, vocabulary: int = VOCABULARY, block: int =
     spark = examples.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    examples = examples.select("text", "label", F.xxhash64("text").alias("id")).dropDuplicates(["id"]).checkpoint()
+    examples = examples.select("text", F.col("label").cast("double"), F.xxhash64("text").alias("id")).dropDuplicates(["id"]).checkpoint()
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,17 +121,17 @@ def fit_toxicity(examples: DataFrame, vocabulary: int = VOCABULARY, block: int =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in texts(batch.column("text")):
-                text, term, counts = term_counts(data, offsets, known)
+                text, term, counts, others = term_counts(data, offsets, known)
                 cut = np.searchsorted(text, np.arange(len(offsets)))
                 lists = [pa.ListArray.from_arrays(cut.astype(np.int32), pa.array(x.astype(np.int64))) for x in (term, counts)]
                 rest = [batch.column(c).slice(row, len(cut) - 1) for c in ("id", "label")]
-                yield pa.RecordBatch.from_arrays([*lists, *rest], ["term", "n", "id", "label"])
+                yield pa.RecordBatch.from_arrays([*lists, pa.array(others), *rest], ["term", "n", "others", "id", "label"])
 
-    rows = examples.mapInArrow(count, "term array<long>, n array<long>, id long, label double").toPandas()
+    rows = examples.mapInArrow(count, "term array<long>, n array<long>, others long, id long, label double").toPandas()
     empty = rows["term"].map(len) == 0
     base = (rows["label"][empty].sum() + toxic / n) / (empty.sum() + 1)
     rows = rows[~empty]
-    vectors = [weighted(t, c, weight) for t, c in zip(rows["term"], rows["n"], strict=True)]
+    vectors = [weighted(t, c, o, weight) for t, c, o in zip(rows["term"], rows["n"], rows["others"], strict=True)]
     main = np.array([t[np.argmax(v)] for t, v in zip(rows["term"], vectors, strict=True)], np.int64)
     place = np.argsort(main, kind="stable")  # like documents share a block, which keeps its bounds tight
     blocks = max(1, -(-len(place) // block))
@@ -144,19 +150,19 @@ def fit_toxicity(examples: DataFrame, vocabulary: int = VOCABULARY, block: int =
     )
 
 
-def weighted(terms: np.ndarray, counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """TF-IDF weights of one text, of unit length."""
+def weighted(terms: np.ndarray, counts: np.ndarray, others: int, weight: np.ndarray) -> np.ndarray:
+    """TF-IDF weights of one text's known terms, where the whole text has length 1; each other term weighs 1."""
     out = (1 + np.log(counts)) * weight[terms]
-    return out / np.linalg.norm(out)
+    return out / np.sqrt(out @ out + others)
 
 
 def score_toxicity(
-    docs: DataFrame, index: ToxicityIndex, neighbours: int = 15, threshold: float = 0.3, doubt: float = 0.5,
+    docs: DataFrame, index: ToxicityIndex, neighbours: int = 15, threshold: float = 0.3, doubt: float = 1.0,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """`id_col`, `score` (0 to 1, higher: toxic likelier), `predicted` (1 from `threshold` on) and `nearest`.
 
-    The score is the neighbours' labels weighted by cosine; `doubt` is the weight of
+    The score is the neighbours' labels weighted by squared cosine; `doubt` is the weight of
     the rate among documents without any marking word, which is also the score of
     null and empty texts. `nearest` is the hash of the closest labelled text, as
     evidence. Other columns of `docs` are not read.
@@ -168,14 +174,15 @@ def score_toxicity(
         known = shared.value
         for batch in batches:
             for row, data, offsets in texts(batch.column(1)):
-                text, term, counts = term_counts(data, offsets, known.vocabulary)
+                text, term, counts, others = term_counts(data, offsets, known.vocabulary)
                 cut = np.searchsorted(text, np.arange(len(offsets)))
                 scores, evidence = np.full(len(offsets) - 1, known.base), [None] * (len(offsets) - 1)
                 for i in np.flatnonzero(np.diff(cut)):
                     own = slice(cut[i], cut[i + 1])
-                    rows, cosine = known.nearest(term[own], weighted(term[own], counts[own], known.weight), neighbours)
+                    rows, cosine = known.nearest(term[own], weighted(term[own], counts[own], others[i], known.weight), neighbours)
                     if len(rows):
-                        scores[i] = (cosine @ known.labels[rows] + doubt * known.base) / (cosine.sum() + doubt)
+                        vote = cosine**2
+                        scores[i] = (vote @ known.labels[rows] + doubt * known.base) / (vote.sum() + doubt)
                         evidence[i] = int(known.examples[rows[0]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(scores)), pa.array(np.clip(scores, 0, 1)), pa.array(evidence, pa.int64())],

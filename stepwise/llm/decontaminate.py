@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepwise.llm.marks import mark, marked
 from stepwise.llm.words import LETTERS_AND_DIGITS, Words, mix, texts, words
 from stepwise.session import checkpoint_dir, ship_package
 
 GRAM = 5
-MARK_BITS = 1 << 24
 
 
 def fingerprints(found: Words, gram: int, window: int) -> np.ndarray:
@@ -122,11 +122,7 @@ def contamination(
         .select(F.col("id").alias("item"), "key", "size", F.col("around").alias("item_around")).distinct().checkpoint()
     )
     lengths = sorted(r[0] for r in tested.where(F.col("size") < window).select("size").distinct().collect())
-    slot = F.expr(f"cast(shiftright(key & {MARK_BITS - 1}, 6) as int)")
-    marks = tested.groupBy(slot.alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toPandas()
-    bitmap = np.zeros(MARK_BITS // 64, np.int64)
-    bitmap[marks["slot"]] = marks["bits"]
-    shared = spark.sparkContext.broadcast(bitmap)
+    shared = spark.sparkContext.broadcast(mark(tested.select("key")))
 
     def document_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with the number of words per document, and one per fingerprint that an item may have."""
@@ -138,8 +134,7 @@ def contamination(
                 counts = _columns(n, np.zeros(len(n), np.uint64), 0, None)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(n)), *counts], names)
                 for place, key, size, around in _prints(found, lengths, window, gram, outside=0):
-                    at = (key & np.uint64(MARK_BITS - 1)).astype(np.int64)
-                    own = np.flatnonzero(shared.value[at >> 6] >> (at & 63) & 1)
+                    own = np.flatnonzero(marked(shared.value, key))
                     text = np.searchsorted(found.first, place[own], "right") - 1
                     around = around if around is None else around[own]
                     yield pa.RecordBatch.from_arrays(

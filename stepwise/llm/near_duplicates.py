@@ -10,11 +10,12 @@ its own counter stands out, as that of a passage in many documents does.
    from the similarity). The smallest document of each such shingle is its hub,
    and a set goes once to each of its hubs, to the places of its own size and the
    next. So linked sets meet at a hub, without a row for each pair.
-3. At a hub the sets stand in a prefix tree, common shingles first. Each set walks
+3. Sets at a hub whose short parity bitmaps rule out every partner leave.
+4. The others stand in a prefix tree, common shingles first. Each set walks
    the tree once, counts shared shingles along shared paths, and leaves subtrees
    whose sizes or remaining lengths rule a link out. Large hubs are dealt out as
    pairs of blocks.
-4. Links that join two parts of a hub's sets are enough to find all classes.
+5. Links that join two parts of a hub's sets are enough to find all classes.
 """
 
 from __future__ import annotations
@@ -27,15 +28,16 @@ from os.path import commonprefix
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepwise.llm.marks import mark, marked
 from stepwise.llm.words import mix, texts, words
 from stepwise.operators.graph import connected_components
 from stepwise.session import checkpoint_dir, ship_package
 
 COUNTERS = 1 << 18
-MARK_BITS = 1 << 24
 BLOCK_SETS = 2_000
 BLOCK_SHINGLES = 400_000
 
@@ -59,13 +61,21 @@ def near_duplicate_classes(
     counts = frequencies(docs, shingle_words, counters)
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     signed = docs.mapInArrow(
-        _signatures(shingle_words, percent, shared), "id long, n long, set_a long, set_b long, head array<long>"
-    ).checkpoint()
+        _signatures(shingle_words, percent, shared),
+        "id long, n long, set_a long, set_b long, head array<long>, parity binary",
+    )
     key = ["set_a", "set_b", "n"]
-    sets = signed.where("n > 0").groupBy(*key).agg(F.min("id").alias("first_id"), F.first("head").alias("head")).checkpoint()
-
-    heads = sets.select("first_id", "n", F.explode("head").alias("shingle"))
-    hubs = heads.groupBy("shingle").agg(F.min("first_id").alias("hub"), F.count("*").alias("c")).where("c > 1")
+    sets = (
+        signed.where("n > 0").groupBy(*key)
+        .agg(F.min("id").alias("first_id"), F.first("head").alias("head"), F.first("parity").alias("parity"))
+        .checkpoint()
+    )
+    hubs = (
+        sets.select("first_id", F.explode("head").alias("shingle"))
+        .groupBy("shingle").agg(F.min("first_id").alias("hub"), F.count("*").alias("c")).where("c > 1").drop("c").checkpoint()
+    )
+    common = docs.sparkSession.sparkContext.broadcast(mark(hubs.select("shingle")))
+    heads = sets.select("first_id", "n", "head").mapInArrow(_marked_heads(common), "first_id long, n long, shingle long")
     met = heads.join(hubs, "shingle").select("hub", "first_id", "n").distinct()
     band = F.floor(F.log("n") / (math.log(100 / percent) * (1 + 1e-9)))
     met = met.select("hub", "first_id", "n", F.posexplode(F.array(band, band + 1)).alias("next", "band")).checkpoint()
@@ -79,25 +89,30 @@ def near_duplicate_classes(
         )
         .where("c > 1 and next = 0").drop("c", "next")
     )
-    members = met.drop("next").join(blocks, place).checkpoint()
     own, other = F.pmod(F.xxhash64("first_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    part = [*place, "i", "j"]
     dealt = (
-        members.select(*place, "first_id", own.alias("own"), other.alias("other"))
-        .select(*place, "first_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        met.drop("next").join(blocks, place).select(*place, "first_id", "n", own.alias("own"), other.alias("other"))
+        .select(*place, "first_id", "n", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .join(sets.select("first_id", "parity"), "first_id")
     )
-    wanted = docs.sparkSession.sparkContext.broadcast(_marks(members.select("first_id")))
-    full = docs.select("id", "text", _marked("id")).mapInArrow(
+    possible = dealt.groupBy(*part).applyInPandas(
+        lambda rows: _possible(rows, percent), "hub long, band long, i long, j long, first_id long"
+    ).checkpoint()
+    id_key = F.xxhash64("id").alias("key")
+    wanted = docs.sparkSession.sparkContext.broadcast(mark(possible.select(F.xxhash64("first_id"))))
+    full = docs.select("id", "text", id_key).mapInArrow(
         _ordered_sets(shingle_words, shared, wanted), "first_id long, shingles array<long>"
     )
     links = (
-        dealt.join(full, "first_id").groupBy(*place, "i", "j")
+        possible.join(full, "first_id").groupBy(*part)
         .applyInPandas(lambda rows: _tree_links(rows, percent), "a long, b long")
     )
     found = connected_components(links)
     classes = sets.join(found, F.col("first_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "first_id").alias("component_id")
     )
-    return signed.join(classes, key, "left").select(
+    return signed.select("id", *key).join(classes, key, "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
 
@@ -173,8 +188,9 @@ def _signatures(size: int, percent: int, shared) -> Callable:
                         pa.array([len(s) for s in sets], pa.int64()),
                         *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in sums),
                         _lists(heads),
+                        pa.array([_parity(s) for s in sets]),
                     ],
-                    ["id", "n", "set_a", "set_b", "head"],
+                    ["id", "n", "set_a", "set_b", "head", "parity"],
                 )
 
     return run
@@ -185,27 +201,61 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays).view(np.int64))
 
 
-def _marked(id_col: str, bits: int = MARK_BITS) -> Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(bits)).alias("mark")
+def _marked_heads(common) -> Callable:
+    """A row for each shingle of a head that another head may have as well."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, owner = batch.column("head").flatten(), pc.list_parent_indices(batch.column("head"))
+            keep = pa.array(marked(common.value, shingles.to_numpy()))
+            owner = owner.filter(keep)
+            rest = [batch.column(c).take(owner) for c in ("first_id", "n")]
+            yield pa.RecordBatch.from_arrays([*rest, shingles.filter(keep)], ["first_id", "n", "shingle"])
 
-def _marks(ids: DataFrame, bits: int = MARK_BITS) -> np.ndarray:
-    """A bitmap of fixed size that is set for every one of `ids` (and for some others)."""
-    marks = ids.select(_marked(ids.columns[0], bits))
-    bit = F.expr("shiftleft(1L, cast(mark % 64 as int))")
-    found = marks.groupBy((F.col("mark") / 64).cast("int").alias("slot")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    out = np.zeros(bits // 64, np.int64)
-    out[found["slot"]] = found["bits"]
+    return run
+
+
+def _parity(shingles: np.ndarray) -> bytes:
+    """For each of about twice as many buckets as there are shingles, whether it holds an odd number of them."""
+    buckets = max(512, 1 << (2 * len(shingles)).bit_length())
+    return np.packbits(np.bincount(_counter(shingles, buckets), minlength=buckets) & 1).tobytes()
+
+
+def _folded(parity: bytes, size: int) -> np.ndarray:
+    """The parity for a smaller number of buckets."""
+    out = np.frombuffer(parity, np.uint64)
+    while out.nbytes > size:
+        out = out[: len(out) // 2] ^ out[len(out) // 2 :]
     return out
 
 
+def _possible(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The sets of a hub that may link with another one there.
+
+    Where the parities of two sets differ, some shingle is in one set only, so their
+    number bounds the intersection from above.
+    """
+    size = min(map(len, rows["parity"]))
+    parity = np.stack([_folded(p, size) for p in rows["parity"]])
+    n = rows["n"].to_numpy()
+    keep = np.zeros(len(rows), bool)
+    for i in range(len(rows)):
+        if not keep[i]:
+            differ = np.bitwise_count(parity ^ parity[i]).sum(axis=1, dtype=np.int64)
+            both = n + n[i]
+            fits = (100 + percent) * (both - differ) >= 2 * percent * both
+            fits[i] = False
+            keep[i] = fits.any()
+            keep |= fits
+    return rows.loc[keep, ["hub", "band", "i", "j", "first_id"]]
+
+
 def _ordered_sets(size: int, shared, wanted) -> Callable:
     """The whole sets, common shingles first, of the documents that may have a partner."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("mark").to_numpy()
-            batch = batch.filter(pa.array((wanted.value[at >> 6] >> (at & 63) & 1).astype(bool)))
+            batch = batch.filter(pa.array(marked(wanted.value, batch.column("key").to_numpy())))
             for row, sets in _sets(batch.column("text"), size, shared.value):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(row, len(sets)), _lists([s[::-1] for s in sets])], ["first_id", "shingles"]

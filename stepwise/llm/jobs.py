@@ -6,12 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepwise.llm import language, quality, toxicity
+from stepwise.llm import id_files, language, quality, toxicity
 from stepwise.llm.decontaminate import contamination
 from stepwise.llm.exact_duplicates import exact_duplicates
 from stepwise.llm.labelled import fold, labelled_texts
 from stepwise.llm.near_duplicates import near_duplicate_classes
 from stepwise.llm.pieces import encode_pieces
+from stepwise.llm.repeated_passages import repeated_passages
+from stepwise.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +65,17 @@ def piece_model(tokenizer_dir: str | None = None) -> bytes:
     """The SentencePiece model in the folder, which is TOKENIZER_DIR unless given."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         return f.read()
+
+
+def id_file_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as coded token ids, read the files back and digest each document's ids."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    path = scratch_path(spark, "ids")
+    id_files.write_ids(_table(spark, data_dir, "documents"), tokenizer, 2, path)
+    return id_files.id_checksums(id_files.read_ids(spark, path))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that stand in several documents."""
+    return repeated_passages(_table(spark, data_dir, "documents"))

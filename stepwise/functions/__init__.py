@@ -7,6 +7,7 @@ from stepwise.functions.scalars import (
     decimal_value,
     decode_label,
     duration_decimal,
+    duration_seconds,
     encode_label,
     hash_bucket,
     missing,

@@ -78,6 +78,12 @@ def decimal_value(c: str | Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
 
 
+def duration_seconds(c: str | Column) -> Column:
+    """Read a duration as it is written; null when the text is not a decimal number."""
+    c = col(c)
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+
+
 def duration_decimal(c: str | Column, scale: int = 6) -> Column:
     """Read a duration as an exact decimal so running sums do not depend on order.
 

@@ -9,14 +9,13 @@ they wrote, read back.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.config import DEFAULT_CONFIG, DROP_CATEGORIES, HINT_DETAIL, ColumnPolicy
 from stepwise.functions import decode_label as decode_label_expr
-from stepwise.functions import duration_decimal, null_tokens, parse_date, parse_time, present, recode_values
+from stepwise.functions import duration_seconds, null_tokens, parse_date, parse_time, present, recode_values
 from stepwise.functions import split_timestamp as split_timestamp_expr
 from stepwise.functions import truncate_time as truncate_time_expr
 from stepwise.operators import attributes, columns, filters, graph, quality, reports, splits
@@ -40,22 +39,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(table(spark, data_dir, "tutor_log"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A log written as a few large row groups is read by a few tasks, however many
-    cores there are; the row-level parsing that follows then runs on those few.
-    Such a scan is spread round-robin over the default parallelism. A large log
-    already yields many splits and is left as it is (no extra exchange).
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return table(spark, data_dir, "tutor_log")
 
 
 def excluded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +51,8 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy(spark: SparkSession, data_dir: str) -> ColumnPolicy:
-    """The column policy table of the folder (metadata: one row per export column).
-
-    Read once per session and folder; the policy describes the export's fixed
-    columns and does not change while jobs run.
-    """
-    return _policy(spark, data_dir.rstrip("/"))
-
-
-@lru_cache(maxsize=64)
-def _policy(spark: SparkSession, data_dir: str) -> ColumnPolicy:
-    return cleaning.load_policy(spark, f"{data_dir}/column_policy.parquet")
+    """The column policy table of the folder (metadata: one row per export column)."""
+    return cleaning.load_policy(spark, f"{data_dir.rstrip('/')}/column_policy.parquet")
 
 
 def _log(spark: SparkSession, data_dir: str) -> CleanedLog:
@@ -221,7 +196,7 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each step's duration in seconds (null when missing or unreadable)."""
     df = raw_log(spark, data_dir)
-    dur = duration_decimal(null_tokens(C.duration, CFG.null_tokens), CFG.duration_scale).cast("double")
+    dur = duration_seconds(null_tokens(C.duration, CFG.null_tokens))
     return df.select(C.export_row, C.transaction, C.duration, dur.alias(C.step_duration))
 
 
@@ -615,12 +590,15 @@ def write_partitioned_splits(spark: SparkSession, data_dir: str, target: str | N
     return out
 
 
-def prepare_datasets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Produce all seven datasets under `target` and return each one's rows and students."""
+def prepare_datasets(spark: SparkSession, data_dir: str, target: str | None = None, resume: bool = False) -> DataFrame:
+    """Produce all seven datasets under `target` and return each one's rows and students.
+
+    With `resume`, datasets that an earlier run completed under `target` stay as they are.
+    """
     target = target or scratch_path(spark, "datasets")
     return prepare.prepare_datasets(
         spark, raw_log(spark, data_dir), excluded(spark, data_dir), roster(spark, data_dir), target,
-        policy(spark, data_dir), CFG,
+        policy(spark, data_dir), CFG, resume,
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.config import DEFAULT_CONFIG, PrepConfig
-from stepwise.functions import duration_decimal
+from stepwise.functions import duration_seconds
 
 
 def session_summary(engineered: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -58,7 +58,7 @@ def approx_duration_quantiles(
     rows / `accuracy`, from a mergeable sketch built per partition.
     """
     c = cfg.cols
-    dur = duration_decimal(c.step_duration, cfg.duration_scale).cast("double")
+    dur = duration_seconds(c.step_duration)
     rows = cleaned.select(c.problem, dur.alias("__d")).where(F.col("__d").isNotNull())
     q = F.percentile_approx("__d", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy(c.problem).agg(F.count(F.lit(1)).cast("bigint").alias("rows"), q.alias("__q")).select(

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stepwise.config import DEFAULT_CONFIG, ColumnPolicy, PrepConfig
 from stepwise.plans.cleaning import clean_log
@@ -64,8 +65,11 @@ def update_features(
     log = clean_log(batch, excluded, policy, cfg)
     _write_batch(log.cleaned, f"{root}/cleaned", batch_id)
     _write_batch(log.survey, f"{root}/survey", batch_id)
-    all_cleaned = spark.read.parquet(f"{root}/cleaned")
-    all_survey = spark.read.parquet(f"{root}/survey")
+    # A batch without attempts or survey answers leaves no file to take the columns from.
+    all_cleaned, all_survey = (
+        spark.read.schema(StructType([*df.schema.fields, StructField("batch_id", LongType())])).parquet(f"{root}/{name}")
+        for name, df in (("cleaned", log.cleaned), ("survey", log.survey))
+    )
     new_cleaned = all_cleaned.where(F.col("batch_id") == batch_id)
     new_survey = all_survey.where(F.col("batch_id") == batch_id)
     cleaned_cols = [x for x in all_cleaned.columns if x != "batch_id"]

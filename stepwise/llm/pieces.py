@@ -9,9 +9,12 @@ Any segmentation decodes to the exact text.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from itertools import chain
+from math import inf
+from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 from stepwise.session import ship_package
 
 _UNIT = re.compile(" +[^ ]*")
-CACHED_UNITS = 200_000
+CACHED_UNITS = 100_000
+SHORT_UNIT = 64
 
 
 class PieceCodec:
@@ -38,7 +42,7 @@ class PieceCodec:
         library = SentencePieceProcessor(model_proto=model)
         self.bytes_of: list[bytes] = []
         self.ids: dict[str, int] = {}
-        self.scores: dict[str, float] = {}
+        self.rank: dict[str, float] = {}
         self.byte_ids = [0] * 256
         for i in range(library.get_piece_size()):
             piece = library.id_to_piece(i).replace("▁", " ")
@@ -52,61 +56,84 @@ class PieceCodec:
                     raise ValueError(f"piece {i} spans words")
                 self.bytes_of.append(piece.encode())
                 self.ids[piece] = i
-                self.scores[piece] = library.get_score(i)
+                self.rank[piece] = -library.get_score(i)
         self.skipped = int(dropout * 2**32)
         self.seed = seed
-        self.known: dict[tuple[int, str], tuple[int, ...]] = {}
+        self.known: dict[int, dict[str, bytes]] = {}
 
     def encode(self, text: str, variant: int = 0) -> list[int]:
         """The text's ids. Texts of another `variant` are cut independently of this one's."""
         if not text:
             return []
-        known, out = self.known, []
-        for unit in _UNIT.findall(" " + text):
-            ids = known.get((variant, unit))
+        known = self.known.setdefault(variant, {})
+        units = _UNIT.findall(" " + text)
+        out = list(map(known.get, units))
+        for i, ids in enumerate(out):
             if ids is None:
+                unit = units[i]
                 if len(known) >= CACHED_UNITS:
                     known.clear()
-                ids = known[variant, unit] = self._cut(unit, crc32(unit.encode(), self.seed * 31 + variant))
-            out.append(ids)
-        return list(chain.from_iterable(out))
+                out[i] = known[unit] = array("i", self._cut(unit, crc32(unit.encode(), self.seed * 31 + variant))).tobytes()
+        return np.frombuffer(b"".join(out), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
-        return b"".join([self.bytes_of[i] for i in ids]).decode()[1:]
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
 
-    def _cut(self, unit: str, key: int) -> tuple[int, ...]:
+    def _cut(self, unit: str, key: int) -> list[int]:
+        out: list[int] = []
+        for part in self._merge_short(unit, key) if len(unit) <= SHORT_UNIT else self._merge_long(unit, key):
+            if part in self.ids:
+                out.append(self.ids[part])
+            else:
+                out += [self.byte_ids[b] for b in part.encode()]
+        return out
+
+    def _merge_short(self, unit: str, key: int) -> list[str]:
+        """The unit's pieces. The agenda holds the rank of each pair of neighbours, in text order."""
+        parts, rank, skipped = list(unit), self.rank.get, self.skipped
+        agenda = [rank(pair, inf) for pair in map(add, unit, unit[1:])]
+        while agenda and (best := min(agenda)) < inf:
+            i = agenda.index(best)
+            merged = parts[i] + parts[i + 1]
+            if skipped and crc32(merged.encode(), key + i & 0xFFFFFFFF) < skipped:
+                agenda[i] = inf
+                continue
+            parts[i] = merged
+            del parts[i + 1], agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(merged + parts[i + 1], inf)
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + merged, inf)
+        return parts
+
+    def _merge_long(self, unit: str, key: int) -> list[str]:
+        """As `_merge_short`, with a heap as the agenda, whose cost hardly grows with the unit's length."""
         parts: list[str | None] = list(unit)
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        agenda: list[tuple[float, int, str]] = []
-        scores = self.scores
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] < len(parts):
-                merged = parts[left] + parts[after[left]]
-                if merged in scores:
-                    heappush(agenda, (-scores[merged], left, merged))
-
-        for i in range(len(parts) - 1):
-            offer(i)
+        n, rank, skipped = len(parts), self.rank, self.skipped
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        agenda = [(rank[pair], left, pair) for left, pair in enumerate(map(add, unit, unit[1:])) if pair in rank]
+        heapify(agenda)
         while agenda:
             _, left, merged = heappop(agenda)
-            right = after[left]
-            if parts[left] is None or right >= len(parts) or parts[left] + parts[right] != merged:
+            part, right = parts[left], after[left]
+            if part is None or right >= n or part + parts[right] != merged:
                 continue
-            if self.skipped and crc32(merged.encode(), key + left & 0xFFFFFFFF) < self.skipped:
+            if skipped and crc32(merged.encode(), key + left & 0xFFFFFFFF) < skipped:
                 continue
             parts[left], parts[right] = merged, None
-            after[left] = after[right]
-            if after[left] < len(parts):
-                before[after[left]] = left
-            offer(before[left])
-            offer(left)
-        out: list[int] = []
-        for part in parts:
-            if part is not None:
-                out += [self.ids[part]] if part in self.ids else [self.byte_ids[b] for b in part.encode()]
-        return tuple(out)
+            right = after[left] = after[right]
+            if right < n:
+                before[right] = left
+                longer = merged + parts[right]
+                if longer in rank:
+                    heappush(agenda, (rank[longer], left, longer))
+            left = before[left]
+            if left >= 0:
+                longer = parts[left] + merged
+                if longer in rank:
+                    heappush(agenda, (rank[longer], left, longer))
+        return [part for part in parts if part is not None]
 
 
 def encode_pieces(

@@ -106,6 +106,7 @@ def test_piece_ids_are_the_library_s_and_decode_with_dropout(spark):
     library, plain, varied = SentencePieceProcessor(model_proto=model), PieceCodec(model), PieceCodec(model, 0.3, 1)
     texts = [t for t in ODD if t] + ["  spaces   between\n\nlines ", "漢字 and 🙂", "encoding and decoding of words"]
     assert [plain.encode(t) for t in texts] == library.encode(texts)
+    assert all(plain._merge_short(t, 0) == plain._merge_long(t, 0) for t in texts)
     texts.append("a ▁ b")
     assert all(varied.decode(varied.encode(t, v)) == t for t in texts for v in range(3))
     assert len({tuple(varied.encode(texts[-2], v)) for v in range(9)}) > 1

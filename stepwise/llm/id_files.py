@@ -8,6 +8,7 @@ The files are a Parquet folder, so any store that Spark reaches will do.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from zlib import crc32
@@ -32,15 +33,17 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [_CHUNK.findall(t) for t in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(cut)) - self.known.keys())
-        self.known.update(zip(new, (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, c)), np.int64) for c in cut]
+        known = self.known
+        if len(known) > CACHED_CHUNKS:
+            known.clear()
+        new = [c for c in set(chain.from_iterable(cut)) if c not in known]
+        for chunk, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[chunk] = array("q", found.ids).tobytes()
+        return [np.frombuffer(b"".join(map(known.__getitem__, c)), np.int64) for c in cut]
 
 
 def write_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:

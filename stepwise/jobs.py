@@ -271,7 +271,7 @@ def attach_age_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def _demographic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     df = engineering.prepare_attempts(log.cleaned, CFG)
-    return engineering.add_demographics(df, log.survey, CFG, "keep")
+    return engineering.add_ages(df, log.survey, CFG, "keep")
 
 
 def add_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -605,11 +605,13 @@ def prepare_datasets(spark: SparkSession, data_dir: str, target: str | None = No
 def outcome_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train on dev students' leak-free engineered rows, save the model, and score every cv row.
 
-    The leak-free table is checkpointed once and feeds both training and scoring.
+    The shares correct count each log row once, so copies of an attempt do not see its
+    label. The table is checkpointed once and feeds both training and scoring.
     The cv log loss and ROC AUC are logged.
     """
     checkpoint_dir(spark)
-    engineered = engineer_features_leak_free(spark, data_dir).checkpoint()
+    shares = engineering.earlier_shares(_log(spark, data_dir).cleaned, CFG)
+    engineered = engineer_features_leak_free(spark, data_dir).drop("problem_pc", "total_pc").join(shares, C.src_row, "left").checkpoint()
     listed = roster(spark, data_dir)
     dev = splits.rows_of_split(engineered, listed, C.student, "dev")
     cv = splits.rows_of_split(engineered, listed, C.student, "cv")

@@ -10,10 +10,11 @@ the date and hour, which lead the ordering), and
     previous value of a row = previous row inside its chunk, or, for a chunk's
                               first row, the last value of the chunk before it.
 
-The earlier-chunk totals and last values come from one aggregate per chunk and
-windows over that chunk table (one row per group and chunk). They enter the
-data as extra head rows at the start of each chunk, so every per-chunk window
-runs on a single exchange of the rows on (student, chunk) and no join is needed.
+The earlier-chunk totals and last values come from one chunk table with a row per
+level, group and chunk, so a window over it holds one student's or one session's
+chunks and never all sessions of a student. They enter the data as extra head rows
+at the start of each chunk, so every per-chunk window runs on a single exchange of
+the rows on (student, chunk) and no join is needed.
 The grouping levels (student; student and session) and the previous-row
 sequence (session id, students in order) all cluster on keys that include
 (student, chunk), so they share that exchange.
@@ -26,9 +27,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KIND = "__kind"
-# Head rows sort before the rows of their chunk: totals heads, then the previous-value head.
-TOTALS_HEAD, PREVIOUS_HEAD, ROW = 0, 1, 2
+KIND, LEVEL = "__kind", "__level"
+# Head rows sort before the rows of their chunk.
+HEAD, ROW = 0, 1
 
 
 def chunked_sequence(
@@ -71,39 +72,34 @@ def chunked_sequence(
             raise ValueError("the previous-row group must be among the finest level's keys")
         tagged = tagged.withColumns({"__pv": value, "__pk": last_key})
         aggs.append(F.max_by(F.col("__pv"), F.col("__pk")).alias("__last"))
-    # One aggregate at the finest level, read from the input's few key and value
-    # columns; partitioned by the shared keys so every level's re-aggregation and
-    # window below runs without another exchange.
-    fine = tagged.groupBy(*finest, *chunk).agg(*aggs).repartition(*common)
-
-    heads = []
-    for lvl, keys in levels.items():
-        totals = fine
-        if list(keys) != finest:
-            totals = fine.groupBy(*keys, *chunk).agg(*[F.sum(f"__t_{v}").alias(f"__t_{v}") for v in values])
-        earlier = Window.partitionBy(*keys).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-        heads.append(
-            totals.select(
-                *keys, *chunk, F.lit(TOTALS_HEAD).alias(KIND),
-                *[F.sum(f"__t_{v}").over(earlier).alias(f"__{lvl}_{v}") for v in values],
-            )
-        )
+    # Each chunk total counts for every level; a level's rows have nulls for the keys it lacks.
+    depth = {k: min(i for i, keys in enumerate(levels.values()) if k in keys) for k in finest}
+    finest_level = F.col(LEVEL) == len(levels) - 1
+    chunks = (
+        tagged.groupBy(*finest, *chunk).agg(*aggs)
+        .withColumn(LEVEL, F.explode(F.array(*[F.lit(i) for i in range(len(levels))])))
+        .withColumns({k: F.when(F.col(LEVEL) >= depth[k], F.col(k)) for k in finest})
+        .groupBy(LEVEL, *finest, *chunk)
+        .agg(*[F.sum(f"__t_{v}").alias(f"__t_{v}") for v in values], *[F.first("__last").alias("__last")] * (previous is not None))
+    )
+    earlier = Window.partitionBy(LEVEL, *finest).orderBy(*chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumns({f"__t_{v}": F.sum(f"__t_{v}").over(earlier) for v in values})
+    heads = {f"__{lvl}_{v}": F.when(F.col(LEVEL) == i, F.col(f"__t_{v}")) for i, lvl in enumerate(names) for v in values}
     if previous is not None:
         name, value, group = previous
+        grouped = F.col(group[0]).isNotNull()
         sequence = [*[F.col(k).asc_nulls_last() for k in common], *chunk_order]
-        prior_chunk = F.lag("__last").over(Window.partitionBy(*group).orderBy(*sequence))
-        heads.append(
-            fine.where(F.col(group[0]).isNotNull())
-            .select(*finest, *chunk, F.lit(PREVIOUS_HEAD).alias(KIND), prior_chunk.alias("__pv"))
-        )
+        # Chunks without a group have no sequence; the student keeps them apart.
+        apart = [F.when(~grouped, F.col(k)) for k in common]
+        prior_chunk = F.lag("__last").over(Window.partitionBy(LEVEL, *group, *apart).orderBy(*sequence))
+        chunks = chunks.withColumn("__pv", F.when(finest_level & grouped, prior_chunk))
+        heads["__pv"] = F.col("__pv")
 
     real = tagged.withColumns(
         {KIND: F.lit(ROW), **{f"__{lvl}_{v}": F.col(f"__v_{v}") for lvl in levels for v in values}}
     )
-    rows = real
-    for head in heads:
-        rows = rows.unionByName(head, allowMissingColumns=True)
-    rows = rows.repartition(*common, *chunk)
+    head_rows = chunks.select(*finest, *chunk, F.lit(HEAD).alias(KIND), *[e.alias(n) for n, e in heads.items()])
+    rows = real.unionByName(head_rows, allowMissingColumns=True).repartition(*common, *chunk)
     within = [F.col(KIND).asc(), *order]
     features = {
         f"{lvl}_{v}": F.sum(f"__{lvl}_{v}").over(
@@ -118,14 +114,3 @@ def chunked_sequence(
     out = rows.withColumns(features).where(F.col(KIND) == ROW)
     temp = [KIND, "__pv", "__pk", *[f"__v_{v}" for v in values], *[f"__{lvl}_{v}" for lvl in levels for v in values]]
     return out.drop(*[t for t in temp if t in out.columns])
-
-
-def running_totals(
-    df: DataFrame,
-    levels: Mapping[str, Sequence[str]],
-    values: Mapping[str, Column],
-    chunk: Sequence[str],
-    order: Sequence[Column],
-) -> DataFrame:
-    """`chunked_sequence` without a previous-row value."""
-    return chunked_sequence(df, levels, values, chunk, order, F.lit(None))

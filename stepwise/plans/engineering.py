@@ -85,16 +85,27 @@ def add_demographics(
     are ever gathered into one list. Both lookups are small next to the attempts,
     and adaptive execution broadcasts them when their measured size allows.
     """
+    df = attach_sex(add_ages(attempts, survey, cfg, duplicates), survey, cfg)
+    return df.select(*attempts.columns, "sex", "age_src_row", "age", TIEBREAK)
+
+
+def attach_sex(attempts: DataFrame, survey: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
+    c = cfg.cols
+    return attach_attribute(attempts, sex_lookup(survey, cfg).where(F.col(c.student).isNotNull()), c.student)
+
+
+def add_ages(
+    attempts: DataFrame, survey: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, duplicates: str = "keep"
+) -> DataFrame:
+    """The attempts with `age_src_row`, `age` and the tiebreak that the ordered features need."""
     c = cfg.cols
-    sex = sex_lookup(survey, cfg).where(F.col(c.student).isNotNull())
     ages = (
         age_answers(survey, cfg)
         .where(F.col(c.student).isNotNull())
         .select(c.student, F.col(c.src_row).alias("age_src_row"), "age")
     )
-    df = attach_attribute(attempts, sex, c.student)
-    df = attach_answers(df, ages, c.student, duplicates)
-    return with_tiebreak(df.select(*attempts.columns, "sex", "age_src_row", "age"))
+    df = attach_answers(attempts, ages, c.student, duplicates)
+    return with_tiebreak(df.select(*attempts.columns, "age_src_row", "age"))
 
 
 def _sequence(df: DataFrame, cfg: PrepConfig, with_previous_step: bool = False) -> DataFrame:
@@ -163,6 +174,18 @@ def add_running_features(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, includ
     return _sequence(df, cfg).withColumns(_running_columns(include_current, cfg)).drop(*_SUMS)
 
 
+def earlier_shares(cleaned: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
+    """`problem_pc` and `total_pc` of each log row from earlier log rows only.
+
+    A row counts once, however often it was exported and whatever ages its student
+    gave, so no copy of an attempt reveals the label of another.
+    """
+    c = cfg.cols
+    rows = prepare_attempts(cleaned.dropDuplicates([c.src_row]), cfg)
+    rows = with_tiebreak(rows.withColumn("age_src_row", F.lit(None).cast("bigint")))
+    return add_running_features(rows, cfg, include_current=False).select(c.src_row, "problem_pc", "total_pc")
+
+
 def running_counts(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
     """Running count of correct attempts and 1-based attempt number, per session and student."""
     c = cfg.cols
@@ -251,11 +274,11 @@ def engineer_features(
     c = cfg.cols
     cleaned_cols = cleaned.columns
     df = prepare_attempts(cleaned, cfg, on_invalid)
-    df = add_demographics(df, survey, cfg, duplicates)
+    df = add_ages(df, survey, cfg, duplicates)
     df = with_step_number(df, cfg, on_invalid)
     df = _sequence(df, cfg, with_previous_step=True)
     df = _classify(df.withColumns(_running_columns(include_current, cfg)).drop(*_SUMS), cfg)
-    df = df.withColumn(c.step_duration, F.col(DURATION).cast("double"))
+    df = attach_sex(df.withColumn(c.step_duration, F.col(DURATION).cast("double")), survey, cfg)
     cols = engineered_columns(cleaned_cols, cfg)
     if keep_internal:
         cols = [*cols[:-1], "age_src_row", "step_number", "previous_step", "step_delta", LABEL, TIEBREAK, cols[-1]]

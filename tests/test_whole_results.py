@@ -6,6 +6,7 @@ from stepwise.config import DEFAULT_CONFIG
 from stepwise.functions import duration_seconds
 from stepwise.operators.graph import connected_groups
 from stepwise.operators.quality import duplicate_transactions
+from stepwise.plans.engineering import earlier_shares
 from stepwise.plans.splitting import report_split_conflicts
 
 
@@ -31,3 +32,13 @@ def test_every_student_under_several_splits_is_reported(spark):
     key = DEFAULT_CONFIG.cols.student
     roster = spark.range(60).select(F.col("id").cast("string").alias(key), F.explode(F.array(F.lit("cv"), F.lit("dev"))).alias("split"))
     assert spark.read.parquet(report_split_conflicts(roster)).count() == 60
+
+
+def test_copies_of_an_attempt_do_not_see_its_label(spark):
+    c = DEFAULT_CONFIG.cols
+    log = [(1, "09:00:00", "CORRECT"), (1, "09:00:00", "CORRECT"), (2, "09:05:00", "INCORRECT"), (3, "11:00:00", "CORRECT")]
+    rows = [(n, "s", "x", f"2025-09-01 {time}", "1.5", outcome) for n, time, outcome in log]
+    names = [c.src_row, c.student, c.session, c.time, c.step_duration, c.outcome]
+    found = earlier_shares(spark.createDataFrame(rows, names)).collect()
+    assert {tuple(r) for r in found} == {(1, None, None), (2, 1.0, 1.0), (3, 0.5, 0.5)}
+    assert len(found) == 3

@@ -78,6 +78,7 @@ class LogValues:
     age_question: str = "dorminTextField1"
     correct: str = "CORRECT"
     incorrect: str = "INCORRECT"
+    hint: str = "HINT"
     # The step number is the integer after the first occurrence of this marker.
     step_marker: str = "Box"
 

@@ -21,10 +21,11 @@ from stepwise.functions import truncate_time as truncate_time_expr
 from stepwise.operators import attributes, columns, filters, graph, quality, reports, splits
 from stepwise.operators.positions import with_position
 from stepwise.operators.sequences import event_order
-from stepwise.plans import classifier, cleaning, engineering, prepare, splitting
+from stepwise.plans import classifier, cleaning, engineering, learning, prepare, splitting
 from stepwise.plans.cleaning import CleanedLog
 from stepwise.session import checkpoint_dir, scratch_path
-from stepwise.sources import export
+from stepwise.sources import export, types
+from stepwise.sources.publish import publish
 
 CFG = DEFAULT_CONFIG
 C = CFG.cols
@@ -139,9 +140,18 @@ def recode_problem_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(C.export_row, C.transaction, recode_values(C.problem, CFG.values.problem_recodes).alias(C.problem))
 
 
-def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned attempts: labelled, gradable, not excluded, `src_row` first and the label last."""
-    return _log(spark, data_dir).cleaned
+def clean_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Cleaned attempts: labelled, gradable, not excluded, `src_row` first and the label last.
+
+    With a `target`, they are written there as header CSV and read back.
+    """
+    cleaned = _log(spark, data_dir).cleaned
+    return _written(cleaned, cleaned, target) if target else cleaned
+
+
+def _written(df: DataFrame, ordered: DataFrame, target: str) -> DataFrame:
+    export.write_csv(ordered, target)
+    return export.read_csv(df.sparkSession, target, df.schema)
 
 
 def move_label_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,10 +403,24 @@ def distinct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- engineered table
 
 
-def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engineered attempts: time, sex, age (one copy per accepted answer), running features, step order."""
+def engineer_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Engineered attempts: time, sex, age (one copy per accepted answer), running features, step order.
+
+    With a `target`, they are written there as header CSV, sorted by student, date and time, and read back.
+    """
     log = _log(spark, data_dir)
-    return engineering.engineer_features(log.cleaned, log.survey, CFG)
+    if not target:
+        return engineering.engineer_features(log.cleaned, log.survey, CFG)
+    checkpoint_dir(spark)
+    full = engineering.engineer_features(log.cleaned, log.survey, CFG, keep_internal=True).checkpoint()
+    df = full.select(*prepare.engineer_features_columns(full))
+    return _written(df, engineering.sort_engineered(full, CFG).select(df.columns), target)
+
+
+def engineer_features_by_session_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engineered attempts whose step order never compares students who share a session id."""
+    log = _log(spark, data_dir)
+    return engineering.engineer_features(log.cleaned, log.survey, CFG, steps_per_student=True)
 
 
 def engineer_features_last_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -450,6 +474,23 @@ def approx_students_per_problem(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.approx_students_per_problem(clean_log(spark, data_dir), CFG)
 
 
+def chunk_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the running features process per student, date and hour."""
+    log = _log(spark, data_dir)
+    return reports.chunk_sizes(log.cleaned, attributes.age_answers(log.survey, CFG), CFG)
+
+
+def student_step_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per student, session and step, hints included."""
+    log = cleaning.clean_log(raw_log(spark, data_dir), excluded(spark, data_dir), policy(spark, data_dir), CFG, keep_hints=True)
+    return learning.step_rollup(log.cleaned, CFG)
+
+
+def error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wrong answers given at each step and how common they are."""
+    return learning.error_report(_log(spark, data_dir).cleaned, CFG)
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -542,7 +583,7 @@ def split_datasets(spark: SparkSession, data_dir: str, target: str | None = None
     tables = _split_tables(spark, data_dir)
     target = target or scratch_path(spark, "split_datasets")
     for name, df in tables.items():
-        export.write_csv(df, f"{target}/{name}")
+        publish(df, target, name, export.write_csv)
     parts = [df.select(F.lit(name).alias("output"), C.src_row, C.transaction, C.student) for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -556,9 +597,7 @@ def write_split_csv(spark: SparkSession, data_dir: str, target: str | None = Non
     target = target or scratch_path(spark, "split_csv")
     parts = []
     for name, df in tables.items():
-        path = f"{target}/{name}"
-        export.write_csv(df, path)
-        back = export.read_csv(spark, path, df.schema)
+        back = export.read_csv(spark, publish(df, target, name, export.write_csv), df.schema)
         parts.append(back.select(F.lit(name).alias("output"), C.src_row, C.transaction))
     out = parts[0]
     for p in parts[1:]:
@@ -602,6 +641,31 @@ def prepare_datasets(spark: SparkSession, data_dir: str, target: str | None = No
     )
 
 
+def prepare_from_csv(spark: SparkSession, export_dir: str, data_dir: str, target: str | None = None) -> DataFrame:
+    """From the CSV files of an export and the other tables of `data_dir` to the seven datasets; returns their rows.
+
+    A missing header stops the job before anything is written.
+    """
+    log = export.read_export_csv(spark, export_dir, export.header_mapping(table(spark, data_dir, "column_policy")), multi_line=True)
+    target = target or scratch_path(spark, "datasets")
+    prepare.prepare_datasets(spark, log, excluded(spark, data_dir), roster(spark, data_dir), target, policy(spark, data_dir), CFG)
+    kinds = {C.src_row: "bigint", C.transaction: "string", C.student: "string", C.outcome: "string", "total_duration": "double", "total_pc": "double", "step_order": "string"}
+    return prepare.written(spark, target, *kinds).select("output", *[F.col(c).cast(kind).alias(c) for c, kind in kinds.items()])
+
+
+def infer_export_types(spark: SparkSession, export_dir: str, data_dir: str, target: str | None = None) -> DataFrame:
+    """The type of each column of a CSV export, whose rows are written to `target` as Parquet with these types.
+
+    `data_dir` holds the column policy, which names the columns. The report has one row per column.
+    """
+    mapping = export.header_mapping(table(spark, data_dir, "column_policy"))
+    log = export.read_export_csv(spark, export_dir, mapping, bigint_columns=(), multi_line=True)
+    report = types.infer_types(log)
+    found = report.collect()
+    types.with_types(log, {r.column_name: r.data_type for r in found}).write.parquet(target or scratch_path(spark, "typed_export"))
+    return spark.createDataFrame(found, report.schema)
+
+
 def outcome_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train on dev students' leak-free engineered rows, save the model, and score every cv row.
 

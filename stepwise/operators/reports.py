@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.config import DEFAULT_CONFIG, PrepConfig
-from stepwise.functions import duration_seconds
+from stepwise.functions import duration_seconds, parse_date, parse_time, split_timestamp, truncate_time
 
 
 def session_summary(engineered: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -120,3 +120,18 @@ def split_summary(cleaned: DataFrame, engineered: DataFrame, roster: DataFrame,
         F.coalesce("cleaned_rows", F.lit(0)).cast("bigint").alias("cleaned_rows"),
         F.coalesce("engineered_rows", F.lit(0)).cast("bigint").alias("engineered_rows"),
     )
+
+
+def chunk_sizes(cleaned: DataFrame, ages: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Engineered rows, age copies included, of each student, date and hour.
+
+    Dates and hours that cannot be read are null and form groups like any other.
+    Attempts are counted before the ages are joined, so no attempt is copied.
+    """
+    c = cfg.cols
+    date_token, time_token = split_timestamp(c.time)
+    hour = F.substr(parse_time(truncate_time(time_token)), F.lit(1), F.lit(2)).cast("int")
+    attempts = cleaned.groupBy(c.student, parse_date(date_token).alias("new_date"), hour.alias("hour")).agg(F.count("*").alias("n"))
+    copies = ages.where(F.col(c.student).isNotNull()).groupBy(c.student).agg(F.count("*").alias("copies"))
+    rows = F.col("n") * F.coalesce("copies", F.lit(1))
+    return attempts.join(copies, c.student, "left").select(c.student, "new_date", "hour", rows.alias("rows"))

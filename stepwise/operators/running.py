@@ -52,7 +52,8 @@ def chunked_sequence(
     `previous=(name, value, group)` adds `name`: `value` on the previous row of
     the sequence that partitions by `group` and orders by the first level's keys
     (ascending, nulls last), then `chunk`, then `order`; null on a sequence's first
-    row. `group` must be among the finest level's keys.
+    row. `group` must be among the finest level's keys; rows whose last group key is
+    null are in no sequence.
     """
     names = list(levels)
     common = list(levels[names[0]])
@@ -87,7 +88,7 @@ def chunked_sequence(
     heads = {f"__{lvl}_{v}": F.when(F.col(LEVEL) == i, F.col(f"__t_{v}")) for i, lvl in enumerate(names) for v in values}
     if previous is not None:
         name, value, group = previous
-        grouped = F.col(group[0]).isNotNull()
+        grouped = F.col(group[-1]).isNotNull()
         sequence = [*[F.col(k).asc_nulls_last() for k in common], *chunk_order]
         # Chunks without a group have no sequence; the student keeps them apart.
         apart = [F.when(~grouped, F.col(k)) for k in common]

@@ -63,6 +63,7 @@ def clean_log(
     policy: ColumnPolicy | None = None,
     cfg: PrepConfig = DEFAULT_CONFIG,
     excluded_id: str = "transaction_id",
+    keep_hints: bool = False,
 ) -> CleanedLog:
     """Clean a raw log and set its labelled survey answers aside.
 
@@ -73,6 +74,7 @@ def clean_log(
     drop button presses; merge old problem names; put the label last. Filters
     compare the export text, where a null token never equals a compared value,
     so no filter drops a row for a missing value; tokens are nulled afterwards.
+    With `keep_hints`, hint requests stay among the attempts.
     """
     c, v = cfg.cols, cfg.values
     policy = policy or ColumnPolicy.default()
@@ -85,7 +87,8 @@ def clean_log(
     df = rename_columns(df, {c.duration: c.step_duration, c.event_time: c.time})
     df = drop_unlabelled(df, c.outcome, cfg.null_tokens)
     survey, rest = route_rows(df, c.problem, v.survey_problem)
-    rest = drop_hint_requests(rest, c.response_type, v.hint_request)
+    if not keep_hints:
+        rest = drop_hint_requests(rest, c.response_type, v.hint_request)
     rest = drop_columns(rest, policy.of(HINT_DETAIL))
     rest = drop_control_events(rest, c.selection, v.control_selections)
     rest = nullify_tokens(rest, [n for n in rest.columns if n != c.src_row], cfg.null_tokens)

@@ -108,9 +108,9 @@ def add_ages(
     return with_tiebreak(df.select(*attempts.columns, "age_src_row", "age"))
 
 
-def _sequence(df: DataFrame, cfg: PrepConfig, with_previous_step: bool = False) -> DataFrame:
+def _sequence(df: DataFrame, cfg: PrepConfig, step_group: list[str] | None = None) -> DataFrame:
     """Chunked running sums of duration, label, labelled rows and rows per student and
-    per student-session, and optionally the previous step number in the session id."""
+    per student-session, and the previous step number in `step_group` if one is given."""
     c = cfg.cols
     values = {
         "dur": F.col(DURATION),
@@ -122,7 +122,7 @@ def _sequence(df: DataFrame, cfg: PrepConfig, with_previous_step: bool = False)
         F.col("new_time").isNull(), F.col("new_time"), F.col(c.src_row),
         F.col("age_src_row").isNull(), F.col("age_src_row"), F.col(TIEBREAK),
     )
-    previous = ("previous_step", F.col("step_number"), [c.session]) if with_previous_step else None
+    previous = ("previous_step", F.col("step_number"), step_group) if step_group else None
     df = df.withColumn("__hour", F.substr(F.col("new_time"), F.lit(1), F.lit(2)))
     out = chunked_sequence(
         df,
@@ -230,7 +230,7 @@ def add_step_order(df: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG, on_invalid:
     runs on the student exchange and a very long session is not one task.
     """
     df = with_step_number(df, cfg, on_invalid)
-    df = _sequence(df, cfg, with_previous_step=True).drop(*_SUMS)
+    df = _sequence(df, cfg, [cfg.cols.session]).drop(*_SUMS)
     return _classify(df, cfg)
 
 
@@ -264,19 +264,21 @@ def engineer_features(
     include_current: bool = True,
     keep_internal: bool = False,
     on_invalid: str | None = None,
+    steps_per_student: bool = False,
 ) -> DataFrame:
     """The engineered table (see the module docstring), unsorted.
 
     `duplicates='last'` takes age from the student's last accepted answer so no
     attempt is repeated; `include_current=False` gives leak-free shares. With
     `keep_internal` the result also carries `age_src_row` and the step columns.
+    With `steps_per_student`, students who share a session id are not compared.
     """
     c = cfg.cols
     cleaned_cols = cleaned.columns
     df = prepare_attempts(cleaned, cfg, on_invalid)
     df = add_ages(df, survey, cfg, duplicates)
     df = with_step_number(df, cfg, on_invalid)
-    df = _sequence(df, cfg, with_previous_step=True)
+    df = _sequence(df, cfg, [c.student, c.session] if steps_per_student else [c.session])
     df = _classify(df.withColumns(_running_columns(include_current, cfg)).drop(*_SUMS), cfg)
     df = attach_sex(df.withColumn(c.step_duration, F.col(DURATION).cast("double")), survey, cfg)
     cols = engineered_columns(cleaned_cols, cfg)

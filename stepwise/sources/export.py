@@ -21,11 +21,6 @@ from stepwise.config import NULL_TOKENS
 from stepwise.operators.columns import MissingColumnsError, nullify_tokens
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a parquet table (a file or a folder)."""
-    return spark.read.parquet(path)
-
-
 def repair_header_names(headers: Iterable[str]) -> list[str]:
     """Name repeated and blank headers: the k-th repeat of `h` is `h.k`, a blank at p is `Unnamed: p`."""
     seen: dict[str, int] = {}
@@ -106,11 +101,10 @@ def read_export_csv(
     return df.select(*[F.col(c).cast("bigint").alias(c) if c in casts else F.col(c) for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a header CSV folder whose values read back unchanged (outer spaces, quotes, commas)."""
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new header CSV folder whose values read back unchanged (outer spaces, quotes, commas)."""
     (
-        df.write.mode(mode)
-        .option("header", True)
+        df.write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -118,15 +112,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV folder written by `write_csv` with the given schema.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a CSV folder written by `write_csv` with the given schema, or all columns as text.
 
     The writer leaves nulls as empty fields and quotes empty texts (`""`); reading
     with a null marker that never occurs keeps the two apart.
     """
+    reader = spark.read.schema(schema) if schema else spark.read
     return (
-        spark.read.schema(schema)
-        .option("header", True)
+        reader.option("header", True)
         .option("escape", '"')
         .option("nullValue", "\u0000")
         .option("multiLine", True)
@@ -137,10 +131,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def write_csv_with_row_id(df: DataFrame, path: str, row_id: str = "src_row", mode: str = "overwrite") -> None:
+def write_csv_with_row_id(df: DataFrame, path: str, row_id: str = "src_row") -> None:
     """Write a table with each row's original export position as the first column."""
     others = [c for c in df.columns if c != row_id]
-    write_csv(df.select(row_id, *others), path, mode)
+    write_csv(df.select(row_id, *others), path)
 
 
 def combine_exports(exports: list[DataFrame]) -> DataFrame:

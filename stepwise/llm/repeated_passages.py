@@ -1,8 +1,10 @@
-"""Passages that repeat across documents, found by content-defined chunks.
+"""Passages that repeat across documents, down to the byte.
 
-A rolling gear hash over the last bytes cuts texts at places that depend on those
-bytes alone, so an insertion shifts no cut but those next to it. Chunks that stand
-in several documents are found by digest, and runs of them make passages.
+A passage counts when a window of `min_bytes` stands in several documents. Each
+window has an anchor, the least hash of the shorter substrings in it, so equal windows
+have equal anchors wherever they stand. Neighbouring windows of one anchor make a
+block. Where all blocks of an anchor are equal they are compared as a whole, and
+only the others, mostly at the ends of passages, window by window.
 """
 
 from __future__ import annotations
@@ -15,40 +17,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepwise.llm.marks import mark, marked
-from stepwise.llm.words import mix, texts
+from stepwise.llm.words import mix, powers, texts
 from stepwise.session import checkpoint_dir, ship_package
 
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64))
-_SPAN = 16
+_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def chunks(data: np.ndarray, offsets: np.ndarray, mean_bytes: int = 32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and digest of every chunk; a cut follows each byte where the gear hash of the last 16 has low bits 0."""
-    if not len(data):
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
-    gear = _GEAR[data]
-    step = 1
-    while step < _SPAN:
-        gear[step:] = gear[step:] + (gear[:-step] << np.uint64(step))
-        step *= 2
-    cut = mix(gear & np.uint64((1 << _SPAN) - 1)) % np.uint64(mean_bytes) == 0
-    starts = np.unique(np.concatenate([np.flatnonzero(cut[:-1]) + 1, offsets[:-1][offsets[:-1] < offsets[1:]]]))
-    ends = np.append(starts[1:], len(data))
-    digest = mix((ends - starts).astype(np.uint64))
-    place = np.arange(len(data), dtype=np.uint64) - np.repeat(starts, ends - starts).astype(np.uint64)
-    digest += np.add.reduceat(mix(_GEAR[data] + place), starts)
-    return starts, ends, mix(digest)
+class Blocks:
+    """Blocks of the texts that `texts` yields: `starts`, `counts` of windows, and `anchors`."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, size: int):
+        self.size = size
+        long = np.diff(offsets) >= size
+        begin, end = offsets[:-1][long], offsets[1:][long] - size + 1
+        if not len(begin):
+            self.starts = self.counts = np.empty(0, np.int64)
+            self.anchors = np.empty(0, np.uint64)
+            return
+        up, self.down = powers(1 << max(20, len(data).bit_length()))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_VALUES[data] * up[: len(data)], out=self.sums[1:])
+        spread = 1 << max(0, (size // 2).bit_length() - 1)
+        short = size - spread + 1
+        least = mix((self.sums[short:] - self.sums[:-short]) * self.down[: len(data) - short + 1])
+        step = 1
+        while step < spread:
+            least = np.minimum(least[:-step], least[step:])
+            step *= 2
+        starts = np.unique(np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, begin, end]))
+        text = np.searchsorted(begin, starts, "right") - 1
+        inside = (text >= 0) & (starts < end[text])
+        self.starts = starts[inside]
+        self.counts = np.append(starts[1:], len(data))[inside] - self.starts
+        self.anchors = least[self.starts]
+
+    def digests(self, starts: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+        """Digest of the bytes that `counts` windows from each start on cover."""
+        length = np.atleast_1d(counts + self.size - 1)
+        return mix((self.sums[starts + length] - self.sums[starts]) * self.down[starts] + mix(length.astype(np.uint64)))
 
 
 def repeated_passages(
     docs: DataFrame, min_bytes: int = 180, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """A row for each run of chunks that other documents have too: `id_col`, `start`, `end` and `first_id`.
+    """The parts of each document that others have too: `id_col`, `start`, `end` and `first_id`.
 
-    `start` and `end` are places in the text's UTF-8 bytes, and `first_id` is the
-    smallest document that holds the run's first chunk; there the passage may stay
-    when the others are cut. Runs under `min_bytes` are left out. A passage is found
-    but for parts of a chunk at either end. Null and empty texts have no rows.
+    `start` and `end` are places in the text's UTF-8 bytes, which may lie inside a
+    character. A byte is in a row, and in one only, if it is part of `min_bytes` bytes
+    in a row that another document holds. `first_id` is the smallest document that has
+    them. When all rows but those of `first_id` itself are cut, any repeated text of
+    `min_bytes` still stands whole in the smallest document that had it. A passage
+    whose parts have different first documents has a row for each, which may be short.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -56,33 +75,75 @@ def repeated_passages(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
 
-    def listed(wanted) -> Callable:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in texts(batch.column("text")):
+                blocks = Blocks(data, offsets, min_bytes)
+                text = np.searchsorted(offsets, blocks.starts, "right") - 1
+                digest = blocks.digests(blocks.starts, blocks.counts) if len(text) else blocks.anchors
+                columns = [pa.array(blocks.anchors.view(np.int64)), pa.array(digest.view(np.int64))]
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text + row)), *columns], ["id", "anchor", "digest"])
+
+    def compared(shared, mixed) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, data, offsets in texts(batch.column("text")):
-                    starts, ends, digest = chunks(data, offsets)
+                    blocks = Blocks(data, offsets, min_bytes)
+                    own = np.flatnonzero(marked(shared.value, blocks.anchors))
+                    if not len(own):
+                        continue
+                    starts, counts = blocks.starts[own], blocks.counts[own]
                     text = np.searchsorted(offsets, starts, "right") - 1
-                    own = np.arange(len(starts)) if wanted is None else np.flatnonzero(marked(wanted.value, digest))
-                    begin = offsets[text[own]]
-                    columns = [starts[own] - begin, ends[own] - begin, digest[own].view(np.int64)]
+                    digest = blocks.digests(starts, counts)
+                    split = marked(mixed.value, blocks.anchors[own])
+                    parts = np.where(split, counts, 1)
+                    first = np.concatenate([[0], np.cumsum(parts)])
+                    keys = blocks.digests(np.arange(first[-1]) + np.repeat(starts - first[:-1], parts))
+                    keys[first[:-1][~split]] = digest[~split]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("id").take(pa.array(text[own] + row)), *map(pa.array, columns)], ["id", "start", "end", "digest"]
+                        [
+                            batch.column("id").take(pa.array(text + row)), pa.array(starts - offsets[text]), pa.array(digest.view(np.int64)),
+                            pa.array(np.where(split, 1, counts)), pa.ListArray.from_arrays(first.astype(np.int32), keys.view(np.int64)),
+                        ],
+                        ["id", "start", "digest", "width", "keys"],
                     )
 
         return run
 
-    schema = f"id {kind}, start long, end long, digest long"
+    several = F.col("first_id") < F.col("last_id")
     shared = (
-        docs.mapInArrow(listed(None), schema).groupBy("digest")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id").checkpoint()
+        docs.mapInArrow(anchors, f"id {kind}, anchor long, digest long").groupBy("anchor")
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), (F.min("digest") != F.max("digest")).alias("mixed"))
+        .where(several).select("anchor", "mixed").checkpoint()
+    )
+    bitmaps = [spark.sparkContext.broadcast(mark(t.select("anchor"))) for t in (shared, shared.where("mixed"))]
+    found = docs.mapInArrow(compared(*bitmaps), f"id {kind}, start long, digest long, width long, keys array<long>").checkpoint()
+    parts = (
+        found.groupBy("digest", "width").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.first("keys").alias("keys"))
+        .select("digest", "width", "low", "high", F.posexplode("keys").alias("place", "key"))
     )
-    wanted = spark.sparkContext.broadcast(mark(shared.select("digest")))
-    found = docs.mapInArrow(listed(wanted), schema).join(shared, "digest")
+    firsts = parts.groupBy("key").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id")).where(several)
+    nth = F.row_number().over(Window.partitionBy("digest", "first_id").orderBy("place"))
+    ranges = (
+        parts.join(firsts, "key").withColumn("run", F.col("place") - nth).groupBy("digest", "first_id", "run")
+        .agg(F.min("place").alias("low"), (F.max("place") + F.max("width")).alias("high"))
+    )
+    held = found.select("id", "start", "digest").join(ranges, "digest").select(
+        "id", "first_id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + min_bytes - 1).alias("end")
+    )
+    return _apart(held).select(F.col("id").alias(id_col), "start", "end", "first_id")
+
+
+def _apart(held: DataFrame) -> DataFrame:
+    """Joins neighbours of one `first_id` and shares out overlaps: what is first in its own document goes before the rest."""
     order = Window.partitionBy("id").orderBy("start")
-    begins = F.coalesce(F.col("start") != F.lag("end").over(order), F.lit(True))
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    own = F.col("first_id") == F.col("id")
+    start = F.when(own, F.greatest("start", F.max(F.when(own, F.col("end"))).over(before))).otherwise(F.greatest("start", F.lag("end").over(order)))
+    end = F.when(own, F.col("end")).otherwise(F.least("end", F.min(F.when(own, F.col("start"))).over(after)))
+    apart = held.select("id", "first_id", start.alias("start"), end.alias("end")).where("start < end")
+    begins = F.coalesce((F.col("start") != F.lag("end").over(order)) | (F.col("first_id") != F.lag("first_id").over(order)), F.lit(True))
     return (
-        found.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
-        .groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_id", "start").alias("first_id"))
-        .where(F.col("end") - F.col("start") >= min_bytes)
-        .select(F.col("id").alias(id_col), "start", "end", "first_id")
+        apart.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
+        .groupBy("id", "run", "first_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )

@@ -77,7 +77,8 @@ class Words:
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base of polynomial hashes, and of its inverse."""
     inverse = pow(_BASE, -1, 1 << 64)
     up, down = (np.full(size, np.uint64(base)) for base in (_BASE, inverse))
     up[0] = down[0] = 1
@@ -109,7 +110,7 @@ def words(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet = BETWEEN_SP
     start[begins] = inside[begins]
     starts = np.flatnonzero(start)
     if len(starts):
-        up, down = _powers(1 << max(20, int(len(data) - 1).bit_length()))
+        up, down = powers(1 << max(20, int(len(data) - 1).bit_length()))
         value *= up[: len(data)]
         keys = mix(np.add.reduceat(value, starts) * down[starts])
     else:

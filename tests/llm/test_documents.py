@@ -147,6 +147,32 @@ def test_repeated_passages_are_found_behind_insertions(spark):
     assert all(shown[r.doc_id][r.start + 40 : r.end - 40] in passage for r in found)
 
 
+def test_repeated_passages_equal_search_for_every_window(spark):
+    rng, size = random.Random(12), 60
+    one, two, three = (prose(rng, 14, 10_000) for _ in range(3))
+    joined = [one + two, "a " + two, one + " b", "c " + one + two + three, three[:70], "-" * 300, "=" + "-" * 200, "ab" * 90, "cab" + "ab" * 70, one[:59]]
+    parts = [one, two, three, one[:30], "-" * 90, "no " * 40, "é" * 50]
+    texts = [*ODD, *joined, *("".join(rng.choice([*parts, prose(rng, 9)]) for _ in range(5)) for _ in range(30))]
+    data = [(t or "").encode() for t in texts]
+    holders = {}
+    for i, d in enumerate(data):
+        for at in range(len(d) - size + 1):
+            holders.setdefault(d[at : at + size], set()).add(i)
+    expected = [bytearray(len(d)) for d in data]  # 1: others have it first, 2: first here
+    for i, d in enumerate(data):
+        for at in range(len(d) - size + 1):
+            if len(held := holders[d[at : at + size]]) > 1:
+                rank = 2 if min(held) == i else 1
+                expected[i][at : at + size] = bytes(max(rank, b) for b in expected[i][at : at + size])
+    got = [bytearray(len(d)) for d in data]
+    for r in repeated_passages(frame(spark, texts).repartition(3), size).collect():
+        assert r.start < r.end and not any(got[r.doc_id][r.start : r.end])
+        got[r.doc_id][r.start : r.end] = bytes([2 if r.first_id == r.doc_id else 1]) * (r.end - r.start)
+    assert got == expected
+    left = [bytes(0 if m == 1 else b for b, m in zip(d, marks, strict=True)) for d, marks in zip(data, got, strict=True)]
+    assert all(window in left[min(held)] for window, held in holders.items() if len(held) > 1)
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     entries = [("bad.com", date(2025, 1, 5), "block"), ("bad.com", date(2025, 3, 1), "allow"), ("ok.bad.com", date(2025, 1, 1), "allow"), (None, None, "block")]
     captures = [

@@ -1,9 +1,10 @@
 """Encoding and decoding with a SentencePiece BPE model, with seeded merge-dropout.
 
-Merges are taken from an agenda, best first. A keyed hash decides for each whether
-it is skipped, so a word is cut differently from one group of documents to the
-next, and the same way in every run. Without dropout the ids are the library's own.
-Any segmentation decodes to the exact text.
+Merges are taken from an agenda, best first, and each is skipped with the same chance.
+What is skipped follows from a hash of the document and the word's place in it, so every
+occurrence of a word is cut anew, and the same way in every run. A word's pieces depend
+on the numbers of the skipped merges alone, so they are remembered by those. Without
+dropout the ids are the library's own. Any segmentation decodes to the exact text.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from heapq import heapify, heappop, heappush
 from itertools import chain
 from math import inf
 from operator import add
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepwise.llm.words import mix
 from stepwise.session import ship_package
 
 _UNIT = re.compile(" +[^ ]*")
@@ -57,70 +58,116 @@ class PieceCodec:
                 self.bytes_of.append(piece.encode())
                 self.ids[piece] = i
                 self.rank[piece] = -library.get_score(i)
-        self.skipped = int(dropout * 2**32)
+        self.dropout = dropout
         self.seed = seed
-        self.known: dict[int, dict[str, bytes]] = {}
+        self.known: dict[str, tuple[bytes, int]] = {}
+        self.varied: dict[tuple[str, int], tuple[bytes, int]] = {}
 
-    def encode(self, text: str, variant: int = 0) -> list[int]:
-        """The text's ids. Texts of another `variant` are cut independently of this one's."""
+    def encode(self, text: str, key: int = 0) -> list[int]:
+        """The text's ids. The merges to skip are drawn for each word of each `key`."""
         if not text:
             return []
-        known = self.known.setdefault(variant, {})
         units = _UNIT.findall(" " + text)
-        out = list(map(known.get, units))
-        for i, ids in enumerate(out):
-            if ids is None:
+        found = list(map(self.known.get, units))
+        for i, cut in enumerate(found):
+            if cut is None:
                 unit = units[i]
-                if len(known) >= CACHED_UNITS:
-                    known.clear()
-                out[i] = known[unit] = array("i", self._cut(unit, crc32(unit.encode(), self.seed * 31 + variant))).tobytes()
+                if len(self.known) >= CACHED_UNITS:
+                    self.known.clear()
+                found[i] = self.known[unit] = (b"", -1) if self.dropout and len(unit) > SHORT_UNIT else self._cut(unit, 0)
+        out, tried = map(list, zip(*found, strict=True))
+        if self.dropout:
+            self._vary(units, out, np.array(tried), key)
         return np.frombuffer(b"".join(out), np.int32).tolist()
 
+    def _vary(self, units: list[str], out: list[bytes], tried: np.ndarray, key: int) -> None:
+        """Puts the ids of words with skipped merges in `out`. `tried` has the merges of each word, -1 for long ones."""
+        for i in np.flatnonzero(tried < 0).tolist():
+            most = 3 * len(units[i])
+            skips = np.cumsum(self._gaps(key, np.array([i]), np.arange(most)) + 1) - 1
+            flags = np.zeros(most, np.uint8)
+            flags[skips[skips < most]] = 1
+            out[i] = self._cut(units[i], int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little"))[0]
+        at, drawn, skipped = np.arange(len(units)), 0, [0] * len(units)
+        skip = self._gaps(key, at, np.array([0]))
+        while (more := skip < tried).any():
+            at, skip, counts = at[more], skip[more], []
+            for i, n in zip(at.tolist(), skip.tolist(), strict=True):
+                skipped[i] |= 1 << n
+                word = units[i], skipped[i]
+                cut = self.varied.get(word)
+                if cut is None:
+                    if len(self.varied) >= CACHED_UNITS:
+                        self.varied.clear()
+                    cut = self.varied[word] = self._cut(*word)
+                out[i] = cut[0]
+                counts.append(cut[1])
+            drawn += 1
+            tried = np.array(counts)
+            skip = skip + 1 + self._gaps(key, at, np.array([drawn]))
+
+    def _gaps(self, key: int, places: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """How many merges are taken before the next skipped one."""
+        start = mix(np.array([key & 0xFFFFFFFFFFFFFFFF], np.uint64) + mix(np.array([self.seed + 1], np.uint64)))
+        drawn = mix(mix(start + places.astype(np.uint64)) + draws.astype(np.uint64))
+        with np.errstate(divide="ignore"):
+            return (np.log(((drawn >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / np.log1p(-self.dropout)).astype(np.int64)
+
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
 
-    def _cut(self, unit: str, key: int) -> list[int]:
-        out: list[int] = []
-        for part in self._merge_short(unit, key) if len(unit) <= SHORT_UNIT else self._merge_long(unit, key):
+    def _cut(self, unit: str, skips: int) -> tuple[bytes, int]:
+        """The unit's ids and how many merges were tried; merge n is skipped if bit n of `skips` is set."""
+        out = array("i")
+        parts, tried = self._merge_short(unit, skips) if len(unit) <= SHORT_UNIT else self._merge_long(unit, skips)
+        for part in parts:
             if part in self.ids:
                 out.append(self.ids[part])
             else:
-                out += [self.byte_ids[b] for b in part.encode()]
-        return out
+                out.extend([self.byte_ids[b] for b in part.encode()])
+        return out.tobytes(), tried
 
-    def _merge_short(self, unit: str, key: int) -> list[str]:
-        """The unit's pieces. The agenda holds the rank of each pair of neighbours, in text order."""
-        parts, rank, skipped = list(unit), self.rank.get, self.skipped
+    def _merge_short(self, unit: str, skips: int) -> tuple[list[str], int]:
+        """The unit's pieces and the merges tried. The agenda holds the rank of each pair of neighbours, in text order."""
+        parts, rank, tried = list(unit), self.rank.get, 0
         agenda = [rank(pair, inf) for pair in map(add, unit, unit[1:])]
         while agenda and (best := min(agenda)) < inf:
             i = agenda.index(best)
-            merged = parts[i] + parts[i + 1]
-            if skipped and crc32(merged.encode(), key + i & 0xFFFFFFFF) < skipped:
+            tried += 1
+            if skips >> tried - 1 & 1:
                 agenda[i] = inf
                 continue
+            merged = parts[i] + parts[i + 1]
             parts[i] = merged
             del parts[i + 1], agenda[i]
             if i < len(agenda):
                 agenda[i] = rank(merged + parts[i + 1], inf)
             if i:
                 agenda[i - 1] = rank(parts[i - 1] + merged, inf)
-        return parts
+        return parts, tried
 
-    def _merge_long(self, unit: str, key: int) -> list[str]:
+    def _merge_long(self, unit: str, skips: int) -> tuple[list[str], int]:
         """As `_merge_short`, with a heap as the agenda, whose cost hardly grows with the unit's length."""
         parts: list[str | None] = list(unit)
-        n, rank, skipped = len(parts), self.rank, self.skipped
+        n, rank = len(parts), self.rank
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(rank[pair], left, pair) for left, pair in enumerate(map(add, unit, unit[1:])) if pair in rank]
         heapify(agenda)
+        flags, tried, last = skips.to_bytes(3 * n // 8 + 1, "little"), 0, None
         while agenda:
-            _, left, merged = heappop(agenda)
+            entry = heappop(agenda)
+            _, left, merged = entry
             part, right = parts[left], after[left]
             if part is None or right >= n or part + parts[right] != merged:
                 continue
-            if skipped and crc32(merged.encode(), key + left & 0xFFFFFFFF) < skipped:
+            if entry == last:  # the pair just skipped, listed twice
+                continue
+            tried += 1
+            if flags[tried - 1 >> 3] >> (tried - 1 & 7) & 1:
+                last = entry
                 continue
+            last = None
             parts[left], parts[right] = merged, None
             right = after[left] = after[right]
             if right < n:
@@ -133,18 +180,18 @@ class PieceCodec:
                 longer = parts[left] + merged
                 if longer in rank:
                     heappush(agenda, (rank[longer], left, longer))
-        return [part for part in parts if part is not None]
+        return [part for part in parts if part is not None], tried
 
 
 def encode_pieces(
-    docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 2,
+    docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """`id_col`, `ids`, `n_ids` and `lossless` (the ids decode to the text) of every document.
 
-    `model` is the content of a SentencePiece model file. Documents fall into
-    `variants` groups by id, each with its own segmentations. Null and empty texts
-    have no ids. Other columns of `docs` are not read.
+    `model` is the content of a SentencePiece model file. The merges to
+    skip are drawn for each word of each document. Null and empty texts have no ids.
+    Other columns of `docs` are not read.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -155,7 +202,7 @@ def encode_pieces(
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                ids = [codec.encode(t, v) for t, v in zip(texts, part.column(2).to_pylist(), strict=True)]
+                ids = [codec.encode(t, key) for t, key in zip(texts, part.column(2).to_pylist(), strict=True)]
                 n = np.array([len(i) for i in ids], np.int32)
                 flat = np.fromiter(chain.from_iterable(ids), np.int32, n.sum())
                 lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), flat)
@@ -163,6 +210,5 @@ def encode_pieces(
                 yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(n), lossless], ["id", "ids", "n_ids", "lossless"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    variant = F.coalesce(F.pmod(F.xxhash64(id_col), F.lit(variants)).cast("int"), F.lit(0)).alias("variant")
-    encoded = docs.select(id_col, text_col, variant).mapInArrow(encode, f"id {kind}, ids array<int>, n_ids int, lossless boolean")
+    encoded = docs.select(id_col, text_col, F.xxhash64(id_col).alias("key")).mapInArrow(encode, f"id {kind}, ids array<int>, n_ids int, lossless boolean")
     return encoded.withColumnRenamed("id", id_col)

@@ -113,6 +113,25 @@ def test_piece_ids_are_the_library_s_and_decode_with_dropout(spark):
     assert encode_pieces(frame(spark, ODD), model).where("lossless").count() == len(ODD)
 
 
+def test_every_occurrence_of_a_word_draws_its_own_skipped_merges(spark):
+    model = piece_model()
+    plain, varied = PieceCodec(model), PieceCodec(model, 0.1, 3)
+    for t in ("information", "aaaaaaaaa", "x" * 90, "of words and letters" * 9):
+        for skips in (0, 1, 0b10110, 0b1001001):
+            assert plain._merge_short(t, skips) == plain._merge_long(t, skips)
+    word, n = " information", 20_000
+    rng = random.Random(1)
+    drawn = [plain._merge_short(word, sum((rng.random() < 0.1) << i for i in range(40)))[0] for _ in range(n)]
+    ids = encode_pieces(frame(spark, [(word * n)[1:], (word * n)[1:]]), model).orderBy("doc_id").collect()
+    assert ids[0].lossless and ids[0].ids != ids[1].ids
+    whole = plain.encode(word[1:])
+    assert len(whole) == 1 and abs(ids[0].ids.count(whole[0]) - drawn.count([word])) < 0.02 * n
+    assert abs(len(ids[0].ids) - sum(map(len, drawn))) < 0.04 * n
+    assert len({tuple(varied.encode(word[1:], key)) for key in range(500)}) > 9
+    long = "information" * 20
+    assert len({tuple(varied.encode(long, key)) for key in range(20)}) == 20
+
+
 def test_id_blocks_round_trip_and_show_damage():
     rng = np.random.default_rng(2)
     for ids in ([], [0], [49_000] * 700, rng.integers(0, 49_409, 5000), rng.zipf(1.4, 20_000) % 9000):

@@ -192,6 +192,20 @@ def test_repeated_passages_equal_search_for_every_window(spark):
     assert all(window in left[min(held)] for window, held in holders.items() if len(held) > 1)
 
 
+def test_repeated_passages_of_fifty_words_are_found_whatever_the_words(spark):
+    rng = random.Random(6)
+    passages = [prose(rng, rng.randrange(51, 60), 10_000) for _ in range(40)]
+    passages += [" ".join(rng.choices(["never", "again", "and"][:n], k=rng.randrange(51, 60))) for n in [1, 2, 3] * 10]
+    texts = [f"{prose(rng, 40, 10_000)} <{i}> {p} <{i + k}/> {prose(rng, 40, 10_000)}" for k in (100, 200) for i, p in enumerate(passages)]
+    found = {}
+    for r in repeated_passages(frame(spark, texts)).collect():
+        found.setdefault(r.doc_id, []).append((r.start, r.end))
+    for i, t in enumerate(texts):
+        at = t.index(passages[i % len(passages)])
+        covered = {b for start, end in found[i] for b in range(start, end)}
+        assert covered.issuperset(range(at, at + len(passages[i % len(passages)])))
+
+
 def test_captures_are_judged_by_the_entries_of_their_day(spark):
     entries = [("bad.com", date(2025, 1, 5), "block"), ("bad.com", date(2025, 3, 1), "allow"), ("ok.bad.com", date(2025, 1, 1), "allow"), (None, None, "block")]
     captures = [

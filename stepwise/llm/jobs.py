@@ -12,7 +12,9 @@ from stepwise.llm.exact_duplicates import exact_duplicates
 from stepwise.llm.labelled import fold, labelled_texts
 from stepwise.llm.near_duplicates import near_duplicate_classes
 from stepwise.llm.pieces import encode_pieces
+from stepwise.llm.ranked_search import search_index, write_index
 from stepwise.llm.repeated_passages import repeated_passages
+from stepwise.llm.resampling import bucket_gains, draw_similar
 from stepwise.session import scratch_path
 
 
@@ -79,3 +81,16 @@ def id_file_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that stand in several documents."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item, over a newly written index of all documents."""
+    path = scratch_path(spark, "search-index")
+    write_index(_table(spark, data_dir, "documents"), path)
+    return search_index(spark, path, _table(spark, data_dir, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance for a corpus that reads like the benchmark, and the twentieth that is drawn."""
+    docs = _table(spark, data_dir, "documents")
+    return draw_similar(docs, bucket_gains(docs, _table(spark, data_dir, "benchmark")))

@@ -100,6 +100,24 @@ def texts(column: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[in
         row = end
 
 
+def text_parts(column: pa.Array, alphabet: Alphabet, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As `texts`, but a text above `piece_bytes` comes in several pieces, cut between words.
+
+    So memory is bounded by the piece and the longest word, not by the longest text.
+    """
+    for row, data, offsets in texts(column, piece_bytes):
+        if len(data) <= piece_bytes:
+            yield row, data, offsets
+            continue
+        gaps = np.flatnonzero((alphabet.values == 0)[data])
+        start = 0
+        while start < len(data):
+            after = np.searchsorted(gaps, start + piece_bytes)
+            end = int(gaps[after]) if after < len(gaps) else len(data)
+            yield row, data[start:end], np.array([0, end - start])
+            start = end
+
+
 def words(data: np.ndarray, offsets: np.ndarray, alphabet: Alphabet = BETWEEN_SPACES) -> Words:
     """The words of the texts that `texts` yields."""
     value = alphabet.values[data]

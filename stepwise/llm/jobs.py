@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stepwise.llm import id_files, language, quality, toxicity
 from stepwise.llm.decontaminate import contamination
@@ -14,6 +15,7 @@ from stepwise.llm.near_duplicates import near_duplicate_classes
 from stepwise.llm.pieces import encode_pieces
 from stepwise.llm.ranked_search import search_index, write_index
 from stepwise.llm.repeated_passages import repeated_passages
+from stepwise.llm.repeated_strings import cut_parts, repeated_strings
 from stepwise.llm.resampling import bucket_gains, draw_similar
 from stepwise.session import scratch_path
 
@@ -94,3 +96,10 @@ def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance for a corpus that reads like the benchmark, and the twentieth that is drawn."""
     docs = _table(spark, data_dir, "documents")
     return draw_similar(docs, bucket_gains(docs, _table(spark, data_dir, "benchmark")))
+
+
+def cut_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes when every string of 100 bytes stays only where it stands first, and a digest of the rest."""
+    docs = _table(spark, data_dir, "documents")
+    cut = cut_parts(docs, repeated_strings(docs, 100))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

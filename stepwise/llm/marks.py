@@ -25,6 +25,11 @@ def mark(keys: DataFrame, bits: int = BITS) -> np.ndarray:
     return out
 
 
+def sized_mark(keys: DataFrame, most_bits: int = 1 << 28) -> np.ndarray:
+    """As `mark`, with some 16 bits for each key, up to `most_bits` (32 MB unless given)."""
+    return mark(keys, min(most_bits, max(1 << 16, 1 << (16 * keys.count()).bit_length())))
+
+
 def marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the keys may be among those that were marked."""
     at = keys.view(np.int64) & (64 * len(bitmap) - 1)

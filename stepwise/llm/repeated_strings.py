@@ -29,7 +29,7 @@ from stepwise.session import checkpoint_dir, scratch_path, ship_package
 
 HASHED = 8
 # Phrases whose suffixes one task sorts together, and how many may share a core before their strings are dealt out singly.
-PHRASES_AT_ONCE, COMMON = 20_000, 1_000
+PHRASES_AT_ONCE, COMMON = 4_000, 1_000
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _PLACE = np.uint64(24)
 
@@ -117,7 +117,7 @@ def repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc_id", t
     spark = docs.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    near, far = (1 << (size // 3).bit_length() + i for i in (-1, 0))  # shorter phrases have longer cores
+    reach = 1 << (size // 3).bit_length()
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     told = docs.select("id", F.unhex(F.sha2("text", 256)).alias("sha"), F.octet_length("text").cast("long").alias("end"))
     same = told.groupBy("sha").agg(F.min("id").alias("first")).checkpoint()
@@ -135,21 +135,21 @@ def repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc_id", t
 
     def list_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, _, _, piece in read(batches):
-            core, n = np.unique(piece.cores(piece.phrases(far, piece.searched(far))[2], far), return_counts=True)
+            core, n = np.unique(piece.cores(piece.phrases(reach, piece.searched(reach))[2], reach), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(core.view(np.int64)), pa.array(n)], ["core", "n"])
 
     seen = docs.mapInArrow(list_cores, "core long, n long").groupBy("core").agg(F.sum("n").alias("n")).where("n > 1").select("core").checkpoint()
     recurring = share(sized_mark(seen))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Phrases of all strings that may repeat: their documents' ids, places there and codes of both; first and last strings, cores and piece."""
+        """Phrases of all strings that may repeat: documents' ids, places there, codes of both, first and last strings, cores; the piece."""
         for batch, row, place, offsets, piece in read(batches):
-            starts, lasts, triggers = piece.phrases(near, piece.repeatable(recurring.value, far))
+            starts, lasts, triggers = piece.phrases(reach, piece.repeatable(recurring.value, reach))
             if len(starts):
                 text = np.searchsorted(offsets, starts, "right") - 1
                 at = starts - offsets[text] + place
                 code = mix(batch.column("mark").to_numpy()[text + row].view(np.uint64) + at.astype(np.uint64))
-                yield batch.column("id").take(pa.array(text + row)), at, code, starts, lasts, piece.cores(triggers, near), piece
+                yield batch.column("id").take(pa.array(text + row)), at, code, starts, lasts, piece.cores(triggers, reach), piece
 
     def list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, at, code, starts, lasts, core, piece in parse(batches):

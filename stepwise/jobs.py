@@ -21,7 +21,7 @@ from stepwise.functions import truncate_time as truncate_time_expr
 from stepwise.operators import attributes, columns, filters, graph, quality, reports, splits
 from stepwise.operators.positions import with_position
 from stepwise.operators.sequences import event_order
-from stepwise.plans import classifier, cleaning, engineering, learning, prepare, splitting
+from stepwise.plans import classifier, cleaning, engineering, learning, practice, prepare, splitting
 from stepwise.plans.cleaning import CleanedLog
 from stepwise.session import checkpoint_dir, scratch_path
 from stepwise.sources import export, types
@@ -486,6 +486,11 @@ def student_step_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.step_rollup(log.cleaned, CFG)
 
 
+def learning_curves(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The error rate of each step by opportunity, observed and as fitted, with the fitted parameters saved to `model_path`."""
+    return practice.learning_curves(student_step_rollup(spark, data_dir), model_path or scratch_path(spark, "practice-model"), CFG)
+
+
 def error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wrong answers given at each step and how common they are."""
     return learning.error_report(_log(spark, data_dir).cleaned, CFG)

@@ -21,7 +21,7 @@ from stepwise.functions import truncate_time as truncate_time_expr
 from stepwise.operators import attributes, columns, filters, graph, quality, reports, splits
 from stepwise.operators.positions import with_position
 from stepwise.operators.sequences import event_order
-from stepwise.plans import classifier, cleaning, engineering, learning, practice, prepare, splitting
+from stepwise.plans import classifier, cleaning, engineering, feature_sets, learning, practice, prepare, splitting
 from stepwise.plans.cleaning import CleanedLog
 from stepwise.session import checkpoint_dir, scratch_path
 from stepwise.sources import export, types
@@ -491,6 +491,12 @@ def learning_curves(spark: SparkSession, data_dir: str, model_path: str | None =
     return practice.learning_curves(student_step_rollup(spark, data_dir), model_path or scratch_path(spark, "practice-model"), CFG)
 
 
+def compare_feature_sets(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Cross-validated chances of a correct attempt for the cv students' rows, from the cleaned columns and from the engineered features."""
+    log, report_path = _log(spark, data_dir), report_path or scratch_path(spark, "feature-sets")
+    return feature_sets.compare_feature_sets(log.cleaned, log.survey, roster(spark, data_dir), report_path, cfg=CFG)
+
+
 def error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wrong answers given at each step and how common they are."""
     return learning.error_report(_log(spark, data_dir).cleaned, CFG)

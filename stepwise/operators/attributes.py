@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwise.config import DEFAULT_CONFIG, PrepConfig
 from stepwise.functions import decimal_value, null_tokens, starts_with_digit
+from stepwise.session import settled
 
 
 def survey_answers(survey: DataFrame, question: str, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -52,10 +53,10 @@ def age_answers(survey: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFram
 def attach_attribute(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Many-to-one left join; rows without a match (or with a null key) get nulls.
 
-    The lookup has one row per key. Adaptive execution broadcasts it when its run
-    time size is under the broadcast threshold and splits a skewed key otherwise.
+    The lookup has one row per key and is computed at once, so that a key with very many
+    rows can be split (see `settled`). Adaptive execution broadcasts a small lookup.
     """
-    return df.join(lookup, on=key, how="left")
+    return df.join(settled(lookup), on=key, how="left")
 
 
 def attach_answers(df: DataFrame, answers: DataFrame, key: str, duplicates: str = "keep") -> DataFrame:
@@ -70,6 +71,7 @@ def attach_answers(df: DataFrame, answers: DataFrame, key: str, duplicates: str
             F.max("age_src_row").alias("age_src_row"),
             *[F.max_by(F.col(x), F.col("age_src_row")).alias(x) for x in value_cols],
         )
+        answers = settled(answers)
     elif duplicates != "keep":
         raise ValueError("duplicates must be 'keep' or 'last'")
     return df.join(answers, on=key, how="left")

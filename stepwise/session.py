@@ -7,7 +7,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
 # join sides after measuring them, partition coalescing, skew-join splitting),
@@ -61,6 +61,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def settled(df: DataFrame, name: str = "lookup") -> DataFrame:
+    """The rows of `df`, computed once and kept in the shared work folder.
+
+    A lookup that is aggregated in the stage that joins it ties all rows of a key to one
+    task. Joined after this, it is an input of its own, and adaptive execution can deal
+    the rows of a frequent key on the other side out to several tasks.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let the session's Python workers import this package, also where it is not installed.
 

@@ -162,7 +162,7 @@ class PrepConfig:
     values: LogValues = field(default_factory=LogValues)
     null_tokens: tuple[str, ...] = NULL_TOKENS
     # Scale of the exact decimal used to sum durations before they become doubles.
-    duration_scale: int = 6
+    duration_scale: int = 15
     # "error" stops the job on unreadable kept values; "null" turns them into nulls.
     on_invalid: str = "error"
 

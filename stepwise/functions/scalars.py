@@ -84,13 +84,13 @@ def duration_seconds(c: str | Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
-def duration_decimal(c: str | Column, scale: int = 6) -> Column:
+def duration_decimal(c: str | Column, scale: int = 15) -> Column:
     """Read a duration as an exact decimal so running sums do not depend on order.
 
     Null when the text is not a decimal number or does not fit the decimal type.
     """
     c = col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(f"decimal({38 - 10},{scale})"))
+    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(f"decimal(38,{scale})"))
 
 
 def split_timestamp(c: str | Column) -> tuple[Column, Column]:

@@ -18,7 +18,7 @@ def session_summary(engineered: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) ->
     c = cfg.cols
     return engineered.groupBy(c.student, c.session).agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
-        F.sum(F.col(c.step_duration).cast(f"decimal(28,{cfg.duration_scale})")).cast("double").alias("duration"),
+        F.sum(F.col(c.step_duration).cast(f"decimal(38,{cfg.duration_scale})")).cast("double").alias("duration"),
         F.avg(F.when(F.col(c.outcome) == cfg.values.correct, 1.0).otherwise(0.0)).alias("accuracy"),
         F.min("new_date").alias("first_date"),
     )

@@ -111,3 +111,13 @@ def test_repair_header_names():
     assert repair_header_names(["A", "Action", "Action", "", "B", "Action"]) == [
         "A", "Action", "Action.1", "Unnamed: 3", "B", "Action.2",
     ]
+
+
+def test_engineered_durations_keep_every_digit(spark):
+    from stepwise.plans.engineering import DURATION, with_numbers
+
+    rows = spark.createDataFrame([("0.1234567", "CORRECT"), ("12345678901.5", "CORRECT"), (None, "INCORRECT")], "step_duration string, outcome string")
+    numbers = with_numbers(rows).select(F.col(DURATION).cast("double")).collect()
+    assert [r[0] for r in numbers] == [0.1234567, 12345678901.5, None]
+    total = with_numbers(rows).agg(F.sum(DURATION).cast("double")).first()[0]
+    assert total == 12345678901.6234567

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepwise.session import checkpoint_dir
+from stepwise.session import checkpoint_dir, settled
 
 # A chunk ends after a letter pair that is rare enough in running text, from 1,024 characters on, or at 8,192.
 CUT = r"(?s).{1023,8190}?(?:[.!?]\s|\n).|.{1,8192}"
@@ -37,7 +37,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ).checkpoint()
     uses = recipes.select("id", F.posexplode("chunks").alias("at", "chunk")).select("id", "at", "chunk.*")
     key = ["sha", "second", "chars"]
-    numbers = uses.groupBy(*key).agg(F.min(F.struct("id", "at")).alias("number"))
+    numbers = settled(uses.groupBy(*key).agg(F.min(F.struct("id", "at")).alias("number")))
     lists = (
         uses.join(numbers, key).groupBy("id")
         .agg(F.array_sort(F.collect_list(F.struct("at", "number"))).getField("number").alias("recipe"))
@@ -45,7 +45,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     listed = recipes.select("id", "text_sha").join(lists, "id", "left").select(
         "id", "text_sha", F.coalesce("recipe", F.array().cast(lists.schema["recipe"].dataType)).alias("recipe")
     ).checkpoint()
-    groups = listed.groupBy("recipe").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = settled(listed.groupBy("recipe").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
     return listed.join(groups, "recipe").select(
         F.col("id").alias(id_col),
         "keep_id",

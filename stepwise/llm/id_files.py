@@ -7,6 +7,7 @@ The files are a Parquet folder, so any store that Spark reaches will do.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from stepwise.llm.id_coder import decode_block, encode_block
 from stepwise.session import ship_package
 
-BLOCK_IDS = 1 << 20
-CACHED_CHUNKS = 300_000
+BLOCK_IDS = 1 << 19
+CACHED_CHUNKS = 200_000
 _CHUNK = re.compile("[^ \n]+")
 
 
@@ -30,6 +31,7 @@ class ChunkEncoder:
     """Ids of texts by a tokenizer that drops white space, so that what stands between spaces is encoded once."""
 
     def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy already
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer)
@@ -88,11 +90,8 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int, path: str, id_col: s
     coded.withColumn("file", F.spark_partition_id()).write.parquet(path)
 
 
-def read_ids(spark: SparkSession, path: str) -> DataFrame:
-    """`doc_id`, `start` (ids of all documents before it), `n_tokens` and `ids` of every document in the folder.
-
-    A damaged block stops the read.
-    """
+def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The folder's blocks, each with the number of ids ahead of it as `start`."""
     ship_package(spark)
     blocks = spark.read.parquet(path)
     sizes = blocks.select("file", F.element_at("doc_ids", 1).alias("first"), F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
@@ -100,30 +99,42 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     before = files.select("file", (F.sum("n").over(Window.orderBy("file")) - F.col("n")).alias("before"))
     within = F.sum("n").over(Window.partitionBy("file").orderBy("first")) - F.col("n")
     starts = sizes.select("file", "first", within.alias("within")).join(before, "file").select("first", (F.col("within") + F.col("before")).alias("start"))
+    return blocks.withColumn("first", F.element_at("doc_ids", 1)).join(starts, "first").select("doc_ids", "lengths", "block", "start")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                ids = decode_block(batch.column("block")[row].as_py()).astype(np.int32)
-                n = batch.column("lengths")[row].values.to_numpy()
-                end = np.cumsum(n)
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], end]).astype(np.int32), ids)
-                start = pa.array(end - n + batch.column("start")[row].as_py())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_ids")[row].values, start, pa.array(n), lists], ["doc_id", "start", "n_tokens", "ids"]
-                )
 
-    placed = blocks.withColumn("first", F.element_at("doc_ids", 1)).join(starts, "first").select("doc_ids", "lengths", "block", "start")
-    return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids array<int>")
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray, np.ndarray]]:
+    """Per block: each document's id, start and number of ids; where its ids end; and all ids."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            n = batch.column("lengths")[row].values.to_numpy()
+            end = np.cumsum(n)
+            start = pa.array(end - n + batch.column("start")[row].as_py())
+            yield [batch.column("doc_ids")[row].values, start, pa.array(n)], end, decode_block(batch.column("block")[row].as_py()).astype("<u4")
+
+
+def read_ids(spark: SparkSession, path: str) -> DataFrame:
+    """`doc_id`, `start` (ids of all documents before it), `n_tokens` and `ids` of every document in the folder.
+
+    A damaged block stops the read.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rest, end, ids in _decoded(batches):
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], end]).astype(np.int32), ids.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*rest, lists], ["doc_id", "start", "n_tokens", "ids"])
 
+    return _placed_blocks(spark, path).mapInArrow(read, "doc_id long, start long, n_tokens long, ids array<int>")
 
-def id_checksums(ids: DataFrame) -> DataFrame:
-    """`ids_crc32` in place of `ids`: the checksum of each document's ids as little-endian 32-bit numbers."""
+
+def id_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """As `read_ids`, with `ids_crc32` in place of `ids`: the checksum of the ids as little-endian 32-bit numbers.
+
+    The ids are read and digested in one step and never leave it.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [crc32(i.values.to_numpy().astype("<u4").tobytes()) for i in batch.column("ids")]
-            rest = [batch.column(c) for c in ("doc_id", "start", "n_tokens")]
+        for rest, end, ids in _decoded(batches):
+            sums = [crc32(own.tobytes()) for own in np.split(ids, end[:-1])]
             yield pa.RecordBatch.from_arrays([*rest, pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return ids.mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return _placed_blocks(spark, path).mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -77,7 +77,7 @@ def id_file_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
         tokenizer = f.read()
     path = scratch_path(spark, "ids")
     id_files.write_ids(_table(spark, data_dir, "documents"), tokenizer, 2, path)
-    return id_files.id_checksums(id_files.read_ids(spark, path))
+    return id_files.id_checksums(spark, path)
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import re
 from datetime import date
 from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from stepwise.llm import language, quality, toxicity
 from stepwise.llm.decontaminate import contamination
 from stepwise.llm.exact_duplicates import exact_duplicates
 from stepwise.llm.id_coder import decode_block, encode_block
-from stepwise.llm.id_files import read_ids, write_ids
+from stepwise.llm.id_files import id_checksums, read_ids, write_ids
 from stepwise.llm.jobs import piece_model
 from stepwise.llm.near_duplicates import near_duplicate_classes
 from stepwise.llm.pieces import PieceCodec, encode_pieces
@@ -148,12 +149,13 @@ def test_id_files_hold_the_tokenizer_s_ids_in_order(spark, texts, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
     write_ids(frame(spark, texts).repartition(5), tokenizer, 2, str(tmp_path / "ids"))
-    start, library = 0, Tokenizer.from_str(tokenizer)
+    start, library, sums = 0, Tokenizer.from_str(tokenizer), {}
     for r in sorted(read_ids(spark, str(tmp_path / "ids")).collect()):
         ids = [*library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 2]
         assert (r.start, r.n_tokens, r.ids) == (start, len(ids), ids)
         start += len(ids)
-    assert r.doc_id == len(texts) - 1
+        sums[r.doc_id] = (r.start, r.n_tokens, crc32(np.array(ids, "<u4").tobytes()))
+    assert r.doc_id == len(texts) - 1 and rows(id_checksums(spark, str(tmp_path / "ids"))) == sums
 
 
 def test_repeated_passages_are_found_behind_insertions(spark):

@@ -102,6 +102,7 @@ def update_features(
     context_survey = survey.join(students, c.student, "left_semi")
     engineered = engineer_features(context, context_survey, cfg, keep_internal=True).withColumn(ENTITY, entity(cfg))
     rows = engineered.join(entities, ENTITY, "left_semi")
+    rows.limit(0).write.mode("overwrite").parquet(f"{root}/columns")
     _write_batch(rows, f"{root}/rows", batch_id)
     _write_batch(entities, f"{root}/entities", batch_id)
 
@@ -130,7 +131,9 @@ def read_running_features(spark: SparkSession, state_root: str, columns: list[st
     """The current engineered table: each entity's rows from the latest batch that recomputed it."""
     root = state_root.rstrip("/")
     latest = spark.read.parquet(f"{root}/entities").groupBy(ENTITY).agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.parquet(f"{root}/rows").join(latest, [ENTITY, "batch_id"], "inner")
+    # While only survey answers have arrived, no file of rows tells their columns.
+    schema = StructType([*spark.read.parquet(f"{root}/columns").schema.fields, StructField("batch_id", LongType())])
+    rows = spark.read.schema(schema).parquet(f"{root}/rows").join(latest, [ENTITY, "batch_id"], "inner")
     internal = {ENTITY, "batch_id", "age_src_row", "step_number", "previous_step", "step_delta", "__label", "__seq"}
     columns = columns or [x for x in rows.columns if x not in internal]
     return rows.select(*columns)

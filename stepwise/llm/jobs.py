@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepwise.llm import id_files, language, quality, toxicity
@@ -24,6 +24,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _with_fold(scored: DataFrame, held_out: Column) -> DataFrame:
+    """The scores with `held_out` right after the id."""
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_classes(_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
@@ -38,14 +43,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores, learnt from the labelled documents outside one fold of five."""
     docs, held_out = _table(spark, data_dir, "documents"), fold("doc_id", 5, 0)
     examples = labelled_texts(docs, _table(spark, data_dir, "labels"), "quality", held_out, quality.EXAMPLES)
-    return quality.score_quality(docs, quality.fit_quality(examples)).withColumn("held_out", held_out)
+    return _with_fold(quality.score_quality(docs, quality.fit_quality(examples)), held_out)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity scores, learnt from the labelled documents outside one fold of four."""
     docs, held_out = _table(spark, data_dir, "documents"), fold("doc_id", 4, 2)
     examples = labelled_texts(docs, _table(spark, data_dir, "labels"), "toxic", held_out, toxicity.EXAMPLES)
-    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(examples)).withColumn("held_out", held_out)
+    return _with_fold(toxicity.score_toxicity(docs, toxicity.fit_toxicity(examples)), held_out)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learnt from those outside one fold of three."""
     docs, held_out = _table(spark, data_dir, "documents"), fold("doc_id", 3, 1)
     examples = labelled_texts(docs, docs, "lang", held_out, language.EXAMPLES)
-    return language.identify_language(docs, language.fit_language(examples)).withColumn("held_out", held_out)
+    return _with_fold(language.identify_language(docs, language.fit_language(examples)), held_out)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -57,13 +57,18 @@ class Piece:
     def digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
+    def rolling(self) -> np.ndarray:
+        """Hashes of the `HASHED` bytes from each place on."""
+        place = np.arange(max(0, len(self.data) - HASHED + 1))
+        return self.digests(place, place + HASHED)
+
     def phrases(self, reach: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First and last string and trigger of each phrase, for the strings `among` the places.
 
         Triggers are sought in the first `reach` (a power of two) places of a string.
         """
-        place = np.arange(max(0, len(self.sums) - HASHED))
-        least = self.digests(place, place + HASHED) >> _PLACE << _PLACE | place.astype(np.uint64)
+        least = self.rolling()
+        least = least >> _PLACE << _PLACE | np.arange(len(least), dtype=np.uint64)
         step = 1
         while step < reach:
             least = np.minimum(least[:-step], least[step:])
@@ -95,15 +100,15 @@ class Piece:
         return self.fitting(self.size) & ~self._covered(np.maximum(first, 0)[once], lasts[once])
 
 
-def pieces(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, Piece]]:
+def pieces(column: pa.Array, size: int, kind: type[Piece] = Piece) -> Iterator[tuple[int, int, np.ndarray, Piece]]:
     """The column's texts in pieces that hold every string once: first row, place in its text, text offsets, piece."""
     for row, data, offsets in texts(column):
         if len(data) <= PIECE_BYTES:
-            yield row, 0, offsets, Piece(data, offsets, size)
+            yield row, 0, offsets, kind(data, offsets, size)
         else:
             for start in range(0, len(data) - size + 1, PIECE_BYTES):
                 part = data[start : start + PIECE_BYTES + size - 1]
-                yield row, start, np.array([0, len(part)]), Piece(part, np.array([0, len(part)]), size)
+                yield row, start, np.array([0, len(part)]), kind(part, np.array([0, len(part)]), size)
 
 
 def repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

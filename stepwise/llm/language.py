@@ -91,7 +91,10 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 def fit_language(examples: DataFrame, per_text: int = 12, epochs: int = 6, batch: int = 128, rate: float = 0.005, seed: int = 1) -> ByteNetwork:
-    """Learn from `text` and `label` (a language) of a bounded number of documents, at most `per_text` windows of each."""
+    """Learn from `text` and `label` (a language) of a bounded number of documents, at most `per_text` windows of each.
+
+    Without any labelled text, the network knows no language and every text is `und`.
+    """
     ship_package(examples.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +109,7 @@ def fit_language(examples: DataFrame, per_text: int = 12, epochs: int = 6, batch
 
     found = examples.mapInArrow(cut, "window binary, label string").toPandas().sort_values(["window", "label"])
     if not len(found):
-        raise ValueError("no labelled text to learn from")
+        return ByteNetwork.new([], np.random.default_rng(seed))
     rows = np.stack([np.frombuffer(w, np.uint8) for w in found["window"]])
     languages = sorted(set(found["label"]))
     labels = np.searchsorted(languages, found["label"].to_numpy(str))
@@ -139,6 +142,10 @@ def identify_language(docs: DataFrame, network: ByteNetwork, id_col: str = "doc_
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
+            if not known.languages:
+                nothing = [pa.nulls(len(batch), pa.string()), pa.array(np.zeros(len(batch)))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *nothing], ["id", "lang", "score"])
+                continue
             for row, data, offsets in texts(batch.column(1)):
                 rows, n = windows(data, offsets)
                 each = [known.log_probabilities(rows[i : i + 512]) for i in range(0, len(rows), 512)]

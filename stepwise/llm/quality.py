@@ -88,7 +88,10 @@ def _tfidf(counts: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 
 def fit_quality(examples: DataFrame, dimensions: int = 64, neighbours: int = 15) -> QualityModel:
-    """Learn from `text` and `label` (0 or 1) of a bounded number of documents; the driver holds their counts."""
+    """Learn from `text` and `label` (0 or 1) of a bounded number of documents; the driver holds their counts.
+
+    Without any labelled document, the model gives every text the score 0.5.
+    """
     ship_package(examples.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +104,7 @@ def fit_quality(examples: DataFrame, dimensions: int = 64, neighbours: int = 15)
 
     rows = examples.select("text", F.col("label").cast("double")).mapInArrow(count, "counts binary, label double").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled document to learn from")
+        return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5]), neighbours)
     counts = np.stack([np.frombuffer(c, np.float32) for c in rows["counts"].to_pylist()])
     weight = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     weighted = _tfidf(counts, weight)

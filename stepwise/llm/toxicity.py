@@ -86,7 +86,8 @@ def fit_toxicity(examples: DataFrame, vocabulary: int = VOCABULARY, block: int =
     """Learn from `text` and `label` (1: toxic) of a bounded number of documents.
 
     The vocabulary is the terms whose presence tells most about the label: those
-    commoner in toxic documents by at least `CLEAR_SIGN` standard deviations.
+    commoner in toxic documents by at least `CLEAR_SIGN` standard deviations. Without
+    any toxic document, no term marks one and every text has the score 0.
     """
     spark = examples.sparkSession
     checkpoint_dir(spark)
@@ -104,14 +105,12 @@ def fit_toxicity(examples: DataFrame, vocabulary: int = VOCABULARY, block: int =
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(distinct).view(np.int64)), pa.array(labels)], ["word", "label"])
 
     totals = examples.agg(F.sum("label"), F.count("*")).first()
-    if not totals[1]:
-        raise ValueError("no labelled document to learn from")
-    toxic, n = totals[0], totals[1]
+    toxic, n = totals[0] or 0.0, max(totals[1], 1)
     seen = examples.select("text", "label").mapInArrow(list_words, "word long, label double").groupBy("word").agg(
         F.sum("label").alias("a"), F.count("*").alias("c")
     )
     spread = F.sqrt(F.col("c") * (n + 1 - F.col("c")) * toxic * (n + 1 - toxic) / n)
-    gain = (F.col("a") * n - F.col("c") * toxic) / spread
+    gain = F.try_divide(F.col("a") * n - F.col("c") * toxic, spread)
     chosen = seen.where(gain > CLEAR_SIGN).orderBy(F.desc(gain), "word").limit(vocabulary).toPandas()
     keys = chosen["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)

@@ -243,6 +243,18 @@ def test_classifiers_learn_and_score_every_document(spark):
     assert [found[i] for i in (0, 1, 2, 6)] == [("und", 0.0)] * 4
 
 
+def test_classifiers_without_labels_give_one_score_to_all(spark):
+    docs = frame(spark, [*ODD, "some text"])
+    none = spark.createDataFrame([], "text string, label int")
+    harmless = spark.createDataFrame([("a b c", 0), ("d e", 0)], "text string, label int")
+    assert {r.score for r in quality.score_quality(docs, quality.fit_quality(none)).collect()} == {0.5}
+    for examples in (none, harmless):
+        scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(examples)).collect()
+        assert len(scored) == len(ODD) + 1 and {(r.score, r.predicted) for r in scored} == {(0.0, 0)}
+    found = language.identify_language(docs, language.fit_language(none.withColumn("label", F.lit("en")))).collect()
+    assert len(found) == len(ODD) + 1 and {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, ["x"]).where(F.lit(False))
     items = spark.createDataFrame([], "item_id long, text string")

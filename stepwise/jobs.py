@@ -18,10 +18,10 @@ from stepwise.functions import decode_label as decode_label_expr
 from stepwise.functions import duration_seconds, null_tokens, parse_date, parse_time, present, recode_values
 from stepwise.functions import split_timestamp as split_timestamp_expr
 from stepwise.functions import truncate_time as truncate_time_expr
-from stepwise.operators import attributes, columns, filters, graph, quality, reports, splits
+from stepwise.operators import attributes, columns, filters, graph, leaks, quality, reports, splits
 from stepwise.operators.positions import with_position
 from stepwise.operators.sequences import event_order
-from stepwise.plans import classifier, cleaning, engineering, feature_sets, learning, practice, prepare, splitting
+from stepwise.plans import classifier, cleaning, engineering, feature_sets, learning, practice, prepare, splitting, tracing
 from stepwise.plans.cleaning import CleanedLog
 from stepwise.session import checkpoint_dir, scratch_path
 from stepwise.sources import export, types
@@ -486,6 +486,17 @@ def student_step_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.step_rollup(log.cleaned, CFG)
 
 
+def hint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What students do right after each level of hint on a step."""
+    log = cleaning.clean_log(raw_log(spark, data_dir), excluded(spark, data_dir), policy(spark, data_dir), CFG, keep_hints=True)
+    return learning.hint_report(log.cleaned, CFG)
+
+
+def knowledge_tracing(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """How likely each student has mastered each step's skill, with the fitted parameters saved to `model_path`."""
+    return tracing.trace_knowledge(student_step_rollup(spark, data_dir), model_path or scratch_path(spark, "tracing-model"), CFG)
+
+
 def learning_curves(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The error rate of each step by opportunity, observed and as fitted, with the fitted parameters saved to `model_path`."""
     return practice.learning_curves(student_step_rollup(spark, data_dir), model_path or scratch_path(spark, "practice-model"), CFG)
@@ -510,6 +521,18 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.profile_columns(raw_log(spark, data_dir), CFG.null_tokens)
 
 
+def find_leaky_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each raw column alone tells about the outcomes of unseen students' attempts."""
+    kept = filters.exclude_ids(raw_log(spark, data_dir), C.transaction, excluded(spark, data_dir))
+    kept = filters.route_rows(filters.drop_unlabelled(kept, C.outcome, CFG.null_tokens), C.problem, CFG.values.survey_problem)[1]
+    kept = filters.drop_hint_requests(kept, C.response_type, CFG.values.hint_request)
+    kept = filters.drop_control_events(kept, C.selection, CFG.values.control_selections)
+    categories = table(spark, data_dir, "column_policy").select("column_name", "category").distinct()
+    return leaks.column_leaks(kept, CFG).join(F.broadcast(categories), "column_name", "left").select(
+        "column_name", "category", "log_loss", "base_loss"
+    )
+
+
 def find_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with values the engineering step cannot read, with the reason."""
     return quality.find_invalid_rows(raw_log(spark, data_dir), CFG)

@@ -74,7 +74,7 @@ def clean_log(
     drop button presses; merge old problem names; put the label last. Filters
     compare the export text, where a null token never equals a compared value,
     so no filter drops a row for a missing value; tokens are nulled afterwards.
-    With `keep_hints`, hint requests stay among the attempts.
+    With `keep_hints`, hint requests stay among the attempts, with the hint columns.
     """
     c, v = cfg.cols, cfg.values
     policy = policy or ColumnPolicy.default()
@@ -88,11 +88,10 @@ def clean_log(
     df = drop_unlabelled(df, c.outcome, cfg.null_tokens)
     survey, rest = route_rows(df, c.problem, v.survey_problem)
     if not keep_hints:
-        rest = drop_hint_requests(rest, c.response_type, v.hint_request)
-    rest = drop_columns(rest, policy.of(HINT_DETAIL))
+        rest = drop_columns(drop_hint_requests(rest, c.response_type, v.hint_request), policy.of(HINT_DETAIL))
     rest = drop_control_events(rest, c.selection, v.control_selections)
     rest = nullify_tokens(rest, [n for n in rest.columns if n != c.src_row], cfg.null_tokens)
     rest = rest.withColumn(c.problem, recode_values(c.problem, v.problem_recodes))
     survey = nullify_tokens(survey, [n for n in survey.columns if n != c.src_row], cfg.null_tokens)
-    cleaned = rest.select(*cleaned_columns(policy, cfg))
+    cleaned = rest.select(*(survey_columns if keep_hints else cleaned_columns)(policy, cfg))
     return CleanedLog(cleaned=cleaned, survey=survey.select(*survey_columns(policy, cfg)))

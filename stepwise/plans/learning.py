@@ -14,6 +14,16 @@ from stepwise.functions import duration_seconds
 from stepwise.plans.engineering import with_event_time
 
 
+def _step_rows(log: DataFrame, columns: list[str], cfg: PrepConfig) -> tuple[DataFrame, list[str]]:
+    """Each transaction on a student's step once, with `columns`, and the names of the columns that order them."""
+    c = cfg.cols
+    rows = log.where(F.col(c.student).isNotNull() & F.col(c.session).isNotNull() & F.col(c.selection).isNotNull())
+    rows = with_event_time(rows, cfg, on_invalid="null").withColumn("untimed", F.col("new_date").isNull())
+    place = ["untimed", "new_date", "new_time", c.src_row, c.transaction]
+    rows = rows.select(F.struct(*place, c.student, c.session, c.problem, c.selection, *columns).alias("row"))
+    return rows.groupBy(F.col("row")[c.transaction]).agg(F.min("row").alias("row")).select("row.*"), place
+
+
 def step_rollup(log: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per student, session and step of a cleaned log that kept its hint requests.
 
@@ -23,11 +33,7 @@ def step_rollup(log: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
     """
     c, v = cfg.cols, cfg.values
     keys = [c.student, c.session, c.problem, c.selection]
-    rows = log.where(F.col(c.student).isNotNull() & F.col(c.session).isNotNull() & F.col(c.selection).isNotNull())
-    rows = with_event_time(rows, cfg, on_invalid="null").withColumn("untimed", F.col("new_date").isNull())
-    place = ["untimed", "new_date", "new_time", c.src_row, c.transaction]
-    rows = rows.select(F.struct(*place, *keys, c.outcome, c.time, c.step_duration).alias("row"))
-    once = rows.groupBy(F.col("row")[c.transaction]).agg(F.min("row").alias("row")).select("row.*")
+    once, place = _step_rows(log, [c.outcome, c.time, c.step_duration], cfg)
     outcome = F.col(c.outcome)
     steps = once.groupBy(*keys).agg(
         F.min(F.struct(*place, c.outcome, c.time)).alias("first"),
@@ -43,6 +49,24 @@ def step_rollup(log: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
     )
 
 
+def hint_report(log: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per step and hint level: how often a hint was requested, and what the student did next on that step in that session.
+
+    `log` is a cleaned log that kept its hint requests. Rows exported twice count once, in the
+    order of `step_rollup`. Next comes another hint, a correct attempt, any other row or nothing.
+    """
+    c, v = cfg.cols, cfg.values
+    rows, place = _step_rows(log, [c.outcome, c.response_type, "help_level"], cfg)
+    hint = F.coalesce(F.col(c.response_type) == v.hint_request, F.lit(False))
+    then = F.when(hint, "hint").when(F.col(c.outcome) == v.correct, "correct").otherwise("incorrect")
+    on_step = Window.partitionBy(c.student, c.session, c.problem, c.selection).orderBy(*place)
+    requests = rows.withColumn("then", F.lead(then).over(on_step)).where(hint)
+    return requests.groupBy(c.problem, c.selection, "help_level").agg(
+        F.count("*").alias("requests"), *(F.count_if(F.col("then") == t).alias(f"then_{t}") for t in ("hint", "correct", "incorrect")),
+        F.count_if(F.col("then").isNull()).alias("then_nothing"),
+    )
+
+
 def plain_answer(answer: Column) -> Column:
     """The answer in one character width and lower case, without outer white space.
 

@@ -21,7 +21,7 @@ from stepwise.functions import truncate_time as truncate_time_expr
 from stepwise.operators import attributes, columns, filters, graph, leaks, quality, reports, splits
 from stepwise.operators.positions import with_position
 from stepwise.operators.sequences import event_order
-from stepwise.plans import classifier, cleaning, engineering, feature_sets, learning, practice, prepare, splitting, tracing
+from stepwise.plans import classifier, cleaning, engineering, erasure, feature_sets, learning, practice, prepare, splitting, tracing
 from stepwise.plans.cleaning import CleanedLog
 from stepwise.session import checkpoint_dir, scratch_path
 from stepwise.sources import export, types
@@ -683,10 +683,25 @@ def prepare_from_csv(spark: SparkSession, export_dir: str, data_dir: str, target
     log = export.read_export_csv(spark, export_dir, export.header_mapping(table(spark, data_dir, "column_policy")), multi_line=True)
     target = target or scratch_path(spark, "datasets")
     prepare.prepare_datasets(spark, log, excluded(spark, data_dir), roster(spark, data_dir), target, policy(spark, data_dir), CFG)
+    return written_rows(spark, target)
+
+
+def written_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of all seven datasets under `target` with their main columns."""
     kinds = {C.src_row: "bigint", C.transaction: "string", C.student: "string", C.outcome: "string", "total_duration": "double", "total_pc": "double", "step_order": "string"}
     return prepare.written(spark, target, *kinds).select("output", *[F.col(c).cast(kind).alias(c) for c, kind in kinds.items()])
 
 
+def erase_students(spark: SparkSession, stored: str, withdrawn: DataFrame, data_dir: str, target: str | None = None) -> DataFrame:
+    """Take the withdrawn students out of the seven datasets in `stored`; returns the rows written to `target`.
+
+    `data_dir` holds the roster.
+    """
+    target = target or scratch_path(spark, "datasets")
+    erasure.erase_students(spark, stored, withdrawn, roster(spark, data_dir), target, CFG)
+    return written_rows(spark, target)
+
+
 def infer_export_types(spark: SparkSession, export_dir: str, data_dir: str, target: str | None = None) -> DataFrame:
     """The type of each column of a CSV export, whose rows are written to `target` as Parquet with these types.
 

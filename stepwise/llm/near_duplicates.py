@@ -87,7 +87,7 @@ def near_duplicate_classes(
             F.count("*").alias("c"),
             F.min("next").alias("next"),
         )
-        .where("c > 1 and next = 0").drop("c", "next")
+        .where("c > 1 and next = 0").drop("c", "next").checkpoint()  # so that the sets of a large hub can be dealt out in the join
     )
     own, other = F.pmod(F.xxhash64("first_id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     part = [*place, "i", "j"]

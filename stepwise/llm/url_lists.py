@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepwise.session import settled
+
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """`page_id`, `host`, `entry_host`, `listed_on` and `blocked` of every capture.
@@ -30,6 +32,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     last = captures.agg(F.max("fetched_on").alias("last"))
     months = F.sequence(F.trunc("listed_on", "month"), F.trunc(F.greatest(F.coalesce("until", "last"), "listed_on"), "month"), F.expr("interval 1 month"))
     held = held.join(F.broadcast(last), F.lit(True), "left").select("entry_host", "listed_on", "until", "allow", F.explode(months).alias("month"))
+    held = settled(held, "listed-hosts")  # so that the captures below a busy domain can be dealt out in the join
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     parts = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))

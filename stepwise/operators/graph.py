@@ -4,8 +4,9 @@ Each round replaces edges in two steps: every node points its larger neighbours
 at the smallest node it knows, then its smaller ones. Components shrink to stars
 around their smallest node in a number of rounds that grows with the logarithm
 of the longest path, so long chains need no round limit. Rounds are aggregates
-and joins over edges, checkpointed to the shared checkpoint folder; no group of
-neighbours is gathered in one task.
+and joins over edges, checkpointed to the shared checkpoint folder. Lookups are
+checkpointed before they are joined, so that adaptive execution can deal the edges of
+a node with very many out to several tasks.
 """
 
 from __future__ import annotations
@@ -39,12 +40,12 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
 def _toward_larger(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("v", "u"))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _toward_smaller(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     others = edges.join(smallest, "u").where("v > m").select("v", "m")
     return smallest.select("u", "m").union(others).toDF("u", "v").distinct()
 
@@ -57,7 +58,8 @@ def connected_groups(edges: DataFrame, node: str, link: str) -> DataFrame:
     edge per node: each is tied to the link's smallest node.
     """
     pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("l")).where(F.col("n").isNotNull()).distinct()
-    first = pairs.where(F.col("l").isNotNull()).groupBy("l").agg(F.min("n").alias("first"))
+    checkpoint_dir(edges.sparkSession)
+    first = pairs.where(F.col("l").isNotNull()).groupBy("l").agg(F.min("n").alias("first")).checkpoint()
     found = connected_components(pairs.join(first, "l").select("n", "first"), "n", "first")
     labels = (
         pairs.select(F.col("n").alias("node")).distinct().join(found, "node", "left")

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepwise.llm import ranked_search, repeated_strings, resampling
+from stepwise.llm.marks import mark
 from stepwise.llm.words import LETTERS_AND_DIGITS, text_parts, words
 from tests.llm.test_documents import ODD, frame, prose, rows
 
@@ -121,3 +123,18 @@ def test_empty_tables(spark, items, tmp_path):
     assert ranked_search.search_index(spark, str(tmp_path / "index"), items).count() == 0
     docs = frame(spark, ODD)
     assert resampling.draw_similar(docs, resampling.bucket_gains(docs, items.where("false"))).count() == len(ODD)
+
+
+def test_bitmap_costs_the_driver_little_more_than_its_bytes(spark):
+    keys = spark.range(300_000).select(F.xxhash64("id").alias("key"))
+    tracemalloc.start()
+    try:
+        bitmap = mark(keys)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * bitmap.nbytes
+    expected = np.zeros(1 << 24, np.uint8)
+    expected[keys.toPandas()["key"].to_numpy() & ((1 << 24) - 1)] = 1
+    assert (np.unpackbits(bitmap.view(np.uint8), bitorder="little") == expected).all()
+    assert not mark(keys.limit(0), 1 << 16).any()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stepwise.config import DEFAULT_CONFIG, PrepConfig
 from stepwise.functions import hash_bucket, null_tokens, present
+from stepwise.operators.repeats import once_each
 from stepwise.session import settled
 
 FOLDS = 5
@@ -29,9 +30,9 @@ def column_leaks(attempts: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataF
         text = null_tokens(F.col(f"`{name}`").cast("string"), cfg.null_tokens)
         return F.when(F.octet_length(text) > _LONG, F.md5(text)).otherwise(text).alias(name)  # long texts need not be moved
 
-    rows = attempts.where(present(c.student, cfg.null_tokens)).select(
+    rows = once_each(attempts.where(present(c.student, cfg.null_tokens)).select(
         (hash_bucket(c.student, "2025") % FOLDS).alias("__fold"), (F.col(c.outcome) == cfg.values.correct).alias("__right"), *map(value, names)
-    ).dropDuplicates([c.transaction])
+    ), c.transaction)
     long = rows.unpivot(["__fold", "__right"], names, "column_name", "value")
     counts = [f"{what}{fold}" for what in "nk" for fold in range(FOLDS)]
     own = [F.col("__fold") == fold for fold in range(FOLDS)]

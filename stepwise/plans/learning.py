@@ -11,6 +11,7 @@ from pyspark.sql import Window
 
 from stepwise.config import DEFAULT_CONFIG, PrepConfig
 from stepwise.functions import duration_seconds
+from stepwise.operators.repeats import once_each
 from stepwise.plans.engineering import with_event_time
 
 
@@ -20,8 +21,7 @@ def _step_rows(log: DataFrame, columns: list[str], cfg: PrepConfig) -> tuple[Dat
     rows = log.where(F.col(c.student).isNotNull() & F.col(c.session).isNotNull() & F.col(c.selection).isNotNull())
     rows = with_event_time(rows, cfg, on_invalid="null").withColumn("untimed", F.col("new_date").isNull())
     place = ["untimed", "new_date", "new_time", c.src_row, c.transaction]
-    rows = rows.select(F.struct(*place, c.student, c.session, c.problem, c.selection, *columns).alias("row"))
-    return rows.groupBy(F.col("row")[c.transaction]).agg(F.min("row").alias("row")).select("row.*"), place
+    return once_each(rows.select(*place, c.student, c.session, c.problem, c.selection, *columns), c.transaction), place
 
 
 def step_rollup(log: DataFrame, cfg: PrepConfig = DEFAULT_CONFIG) -> DataFrame:

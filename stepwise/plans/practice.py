@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepwise.config import DEFAULT_CONFIG, PrepConfig
-from stepwise.session import checkpoint_dir, scratch_path, ship_package
+from stepwise.session import checkpoint_dir, scratch_path, settled, ship_package
 
 MOST_ROUNDS = 50
 _BLOCK = 64
@@ -135,8 +135,8 @@ def _moved(per_student: DataFrame, step: np.ndarray, share: float) -> DataFrame:
             ability = [a + share * (r.sum() - a - w @ step[skill, 0] - wx @ step[skill, 1]) / (w.sum() + 1) for a, (skill, r, _, w, wx, _) in _cells(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("student"), pa.array(ability, pa.float64()), batch.column("cells")], ["student", "ability", "cells"])
 
-    kind = per_student.schema["cells"].dataType.simpleString()
-    moved = per_student.select("student", "ability", "cells").mapInArrow(move, f"student string, ability double, cells {kind}")
+    student, cells = (per_student.schema[name].dataType.simpleString() for name in ("student", "cells"))
+    moved = per_student.select("student", "ability", "cells").mapInArrow(move, f"student {student}, ability double, cells {cells}")
     return moved.select("student", F.explode("cells.skill").alias("skill"), "ability")
 
 
@@ -175,12 +175,17 @@ def learning_curves(steps: DataFrame, model_path: str, cfg: PrepConfig = DEFAULT
     c = cfg.cols
     checkpoint_dir(steps.sparkSession)
     ship_package(steps.sparkSession)
+    steps = settled(steps.select(c.student, c.problem, c.selection, "first_attempt", "opportunity"), "steps")
     rows, skills = practice_rows(steps, cfg)
-    rows = rows.checkpoint()
+    # Each round of the fit moves the students' ids, so they are numbered.
+    students = settled(rows.select(F.col("student").alias("name")).distinct().withColumn("number", F.monotonically_increasing_id()), "students")
+    rows = rows.join(students, F.col("student") == F.col("name")).select(F.col("number").alias("student"), "skill", "x", "y", "opportunity")
+    rows = settled(rows, "practice-rows")
     abilities, fitted = fit_practice(rows, skills.count())
     values = steps.sparkSession.createDataFrame([(i, *map(float, r)) for i, r in enumerate(fitted)], "skill int, ease double, learning double")
     PracticeModel(
-        abilities.groupBy(F.col("student").alias(c.student)).agg(F.first("ability").alias("ability")), skills.join(values, "skill").select(c.problem, c.selection, "ease", "learning")
+        abilities.groupBy("student").agg(F.first("ability").alias("ability")).join(students, F.col("student") == F.col("number")).select(F.col("name").alias(c.student), "ability"),
+        skills.join(values, "skill").select(c.problem, c.selection, "ease", "learning")
     ).save(model_path)
     curves = _chance(rows, abilities, fitted).groupBy("skill", "opportunity").agg(
         F.count("*").alias("students"), F.avg(1 - F.col("y")).alias("error_rate"), F.avg(1 - F.col("p")).alias("fitted_error")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stepwise.config import DEFAULT_CONFIG, PrepConfig
 from stepwise.functions import hash_bucket
+from stepwise.operators.repeats import once_each
 from stepwise.operators.splits import rows_of_split
 from stepwise.plans.engineering import engineer_features
 from stepwise.session import checkpoint_dir
@@ -51,7 +52,7 @@ def hashed_features(cleaned: DataFrame, survey: DataFrame, roster: DataFrame, sp
     of a copy exported again.
     """
     c = cfg.cols
-    once = cleaned.groupBy(c.transaction).agg(F.min_by(F.struct(*cleaned.columns), F.col(c.src_row)).alias("row")).select("row.*")
+    once = once_each(cleaned.select(c.src_row, c.transaction, c.student, c.session, c.time, c.step_duration, c.selection, c.outcome), c.transaction)
     added = engineer_features(once, survey, cfg, duplicates="last", include_current=False, on_invalid="null").select(c.transaction, *ADDED_TEXTS, *ADDED_NUMBERS, *ADDED_SHARES)
     ours, theirs = _columns(CLEANED_TEXTS, CLEANED_NUMBERS), _columns(ADDED_TEXTS, ADDED_NUMBERS, ADDED_SHARES)
     rows = rows_of_split(cleaned, roster, c.student, split).join(added, c.transaction, "left").select(

@@ -101,6 +101,7 @@ def test_written_tables_read_back_and_targets_hold_seven_outputs(spark, data_roo
     assert (target / "cv_data" / "_SUCCESS").stat().st_mtime_ns == stamp
     assert rows_of_spark(jobs.prepare_datasets(spark, data_dir, str(target))) == first
     assert len(list(target.iterdir())) == 7
-    files = sorted((target / "data_engineered").glob("part-*.csv"))
+    files = sorted((target / "data_engineered").glob("part-*.csv.gz"))
+    assert files
     order = [tuple(r) for f in files for r in spark.read.option("header", True).csv(str(f)).select(C.student, "new_date", "new_time").collect()]
     assert order == sorted(order, key=lambda r: (r[0] is None, r[0] or "", r[1:]))

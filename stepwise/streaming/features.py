@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from stepwise.config import DEFAULT_CONFIG, ColumnPolicy, PrepConfig
 from stepwise.plans.cleaning import clean_log
 from stepwise.plans.engineering import engineer_features
+from stepwise.session import settled
 
 ENTITY = "__entity"
 
@@ -42,12 +43,17 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
+        .option("compression", "zstd")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(path)
     )
 
 
+def _digests(keys: DataFrame, name: str) -> DataFrame:
+    return settled(keys.select(F.xxhash64(keys.columns[0]).alias(name)).distinct(), "digests")
+
+
 def update_features(
     batch: DataFrame,
     batch_id: int,
@@ -75,13 +81,15 @@ def update_features(
     cleaned_cols = [x for x in all_cleaned.columns if x != "batch_id"]
     cleaned = all_cleaned.select(*cleaned_cols)
     survey = all_survey.drop("batch_id")
-    touched_sessions = new_cleaned.where(F.col(c.session).isNotNull()).select(c.session).distinct()
-    students = (
+    # The lists are computed once each; the whole history then stays where it is if they are small enough to broadcast.
+    touched_sessions = settled(new_cleaned.where(F.col(c.session).isNotNull()).select(c.session).distinct(), "touched-sessions")
+    students = settled(
         new_cleaned.select(c.student)
         .unionByName(new_survey.select(c.student))
         .unionByName(cleaned.join(touched_sessions, c.session, "left_semi").select(c.student))
         .where(F.col(c.student).isNotNull())
-        .distinct()
+        .distinct(),
+        "touched-students",
     )
     entities = students.select(F.col(c.student).alias(ENTITY)).unionByName(
         touched_sessions.select(F.concat(F.lit("\u0000"), F.col(c.session)).alias(ENTITY))
@@ -93,9 +101,11 @@ def update_features(
     )
     # Rows of the affected students and every row of their sessions; joins with
     # distinct keys add flags without repeating rows, so repeated log rows stay.
+    # Digests keep the lists short. Rows that one adds by chance change no affected row.
     context = (
-        cleaned.join(students.withColumn("__by_student", F.lit(True)), c.student, "left")
-        .join(their_sessions.withColumn("__by_session", F.lit(True)), c.session, "left")
+        cleaned.withColumns({"__student": F.xxhash64(c.student), "__session": F.xxhash64(c.session)})
+        .join(_digests(students, "__student").withColumn("__by_student", F.lit(True)), "__student", "left")
+        .join(_digests(their_sessions, "__session").withColumn("__by_session", F.lit(True)), "__session", "left")
         .where(F.coalesce(F.col("__by_student"), F.lit(False)) | F.coalesce(F.col("__by_session"), F.lit(False)))
         .select(*cleaned_cols)
     )

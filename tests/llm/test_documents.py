@@ -4,11 +4,14 @@ import hashlib
 import os
 import random
 import re
+import time
+import tracemalloc
 from datetime import date
 from itertools import combinations
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,9 +19,9 @@ from stepwise.llm import language, quality, toxicity
 from stepwise.llm.decontaminate import contamination
 from stepwise.llm.exact_duplicates import exact_duplicates
 from stepwise.llm.id_coder import decode_block, encode_block
-from stepwise.llm.id_files import id_checksums, read_ids, write_ids
+from stepwise.llm.id_files import ChunkEncoder, id_checksums, read_ids, write_ids
 from stepwise.llm.jobs import piece_model
-from stepwise.llm.near_duplicates import near_duplicate_classes
+from stepwise.llm.near_duplicates import frequencies, near_duplicate_classes
 from stepwise.llm.pieces import PieceCodec, encode_pieces
 from stepwise.llm.repeated_passages import repeated_passages
 from stepwise.llm.url_lists import judge_captures
@@ -133,6 +136,45 @@ def test_every_occurrence_of_a_word_draws_its_own_skipped_merges(spark):
     assert len({tuple(varied.encode(long, key)) for key in range(20)}) == 20
 
 
+def seconds(run) -> float:
+    start = time.process_time()
+    run()
+    return time.process_time() - start
+
+
+def test_skipping_merges_costs_little_more_than_plain_encoding():
+    rng, model = random.Random(4), piece_model()
+    texts = [" ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(3, 12))) for _ in range(400)) for _ in range(400)]
+    plain, varied = PieceCodec(model).library, PieceCodec(model, 0.1)
+    assert seconds(lambda: [varied.encode(t, i) for i, t in enumerate(texts)]) < 4 * seconds(lambda: [plain.encode(t) for t in texts])
+
+
+def test_coding_ids_costs_little():
+    ids = np.random.default_rng(5).zipf(1.3, 4_000_000) % 49_000
+    assert seconds(lambda: decode_block(encode_block(ids))) < 1.5
+
+
+def test_chunks_keep_their_own_ids_when_encoded_together():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    texts = [None, "", " ", *ODD, "don't  stop\n\nnow", "a\tb\u00a0c\r\nd", "e\u0301 \u0301x", "\u0130stanbul", *(f"w{i} x" for i in range(700))]
+    library = Tokenizer.from_str(tokenizer)
+    expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in ChunkEncoder(tokenizer).encode(pa.array(texts, pa.string()))] == expected
+
+
+def test_word_counts_take_little_memory_on_the_driver(spark):
+    docs = frame(spark, [" ".join(f"w{i}" for i in range(k, 300_000, 10)) for k in range(10)]).withColumnRenamed("doc_id", "id")
+    tracemalloc.start()
+    try:
+        frequencies(docs, 3)
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_id_blocks_round_trip_and_show_damage():
     rng = np.random.default_rng(2)
     for ids in ([], [0], [49_000] * 700, rng.integers(0, 49_409, 5000), rng.zipf(1.4, 20_000) % 9000):

@@ -27,3 +27,11 @@ def test_cleaned_outputs_need_no_engineering(spark, sf001, monkeypatch):
 def test_repeated_keys_count_once(spark):
     df = spark.createDataFrame([(3, "a", "x"), (1, "a", None), (2, "b", "y"), (5, None, "z"), (4, None, "z"), (2, "b", "y")], "n int, k string, v string")
     assert sorted(map(tuple, once_each(df, "k").collect())) == [(1, "a", None), (2, "b", "y"), (4, None, "z")]
+
+
+def test_datasets_are_taken_from_stored_tables_without_another_join(spark, sf001):
+    tables = (jobs.raw_log(spark, sf001), jobs.excluded(spark, sf001), jobs.roster(spark, sf001), jobs.policy(spark, sf001))
+    made = prepare.build_datasets(*tables).tables
+    for name in ("dev_data", "cv_data_engineered"):
+        assert "Join" not in made[name]._jdf.queryExecution().optimizedPlan().toString()
+        assert "__splits" not in made[name].columns

@@ -165,6 +165,12 @@ def test_chunks_keep_their_own_ids_when_encoded_together():
     assert [ids.tolist() for ids in ChunkEncoder(tokenizer).encode(pa.array(texts, pa.string()))] == expected
 
 
+def test_encoded_ids_take_four_bytes_each():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = ChunkEncoder(f.read())
+    assert [(ids.itemsize, len(ids) > 0) for ids in encoder.encode(pa.array(["one two one", None]))] == [(4, True), (4, False)]
+
+
 def test_word_counts_take_little_memory_on_the_driver(spark):
     docs = frame(spark, [" ".join(f"w{i}" for i in range(k, 300_000, 10)) for k in range(10)]).withColumnRenamed("doc_id", "id")
     tracemalloc.start()

@@ -138,3 +138,13 @@ def test_bitmap_costs_the_driver_little_more_than_its_bytes(spark):
     expected[keys.toPandas()["key"].to_numpy() & ((1 << 24) - 1)] = 1
     assert (np.unpackbits(bitmap.view(np.uint8), bitorder="little") == expected).all()
     assert not mark(keys.limit(0), 1 << 16).any()
+
+
+def test_bitmaps_are_released_before_repeated_strings_are_joined(spark, monkeypatch):
+    made, share = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: made.append(share(value)) or made[-1])
+    text = "".join(chr(97 + i * i % 23) + str(i) for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, "x" + text)], "doc_id long, text string")
+    parts = repeated_strings.repeated_strings(docs)
+    assert made and not any(b._jbroadcast.isValid() for b in made)
+    assert {p.doc_id for p in parts.collect()} == {2}

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepwise import jobs
+from stepwise.operators.attributes import attach_answers
 from stepwise.operators.repeats import once_each
-from stepwise.plans import prepare
+from stepwise.plans import engineering, prepare
+from stepwise.session import settled
 from stepwise.sources.export import read_csv, write_csv
 
 
@@ -35,3 +37,20 @@ def test_datasets_are_taken_from_stored_tables_without_another_join(spark, sf001
     for name in ("dev_data", "cv_data_engineered"):
         assert "Join" not in made[name]._jdf.queryExecution().optimizedPlan().toString()
         assert "__splits" not in made[name].columns
+
+
+def test_attempts_are_joined_once_for_sex_and_ages(spark, sf001):
+    log = jobs._log(spark, sf001)
+    attempts = settled(log.cleaned, "attempts")
+    plan = engineering.add_demographics(attempts, log.survey)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
+def test_attributes_and_answers_need_not_have_the_same_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 4), (None, 5), ("a", 6)], "k string, n int")
+    ages = spark.createDataFrame([("a", 10, 15), ("a", 10, 15), ("b", 11, 16), ("e", 12, 17)], "k string, age_src_row int, age int")
+    sexes = spark.createDataFrame([("a", "F"), ("c", "M"), ("b", None)], "k string, sex string")
+    got = attach_answers(rows, ages, "k", attributes=sexes).select("n", "age", "sex")
+    want = rows.join(ages, "k", "left").join(sexes, "k", "left").select("n", "age", "sex")
+    assert got.count() == 8
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
